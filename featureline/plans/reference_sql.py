@@ -203,7 +203,7 @@ ordered AS (
   SELECT *, row_number() OVER (PARTITION BY PassengerId ORDER BY loaded_at) AS pos FROM versions),
 pairs AS (
   SELECT l.PassengerId, e.loaded_at AS earlier_loaded_at, l.loaded_at AS later_loaded_at,
-         list_filter([{_CHANGED}], x -> x IS NOT NULL) AS changed,
+         list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed,
          (epoch_us(l.loaded_at) - epoch_us(e.loaded_at)) // 1000000 AS lag_seconds
   FROM ordered l JOIN ordered e ON l.PassengerId = e.PassengerId AND e.pos = l.pos - 1)
 SELECT * FROM pairs WHERE len(changed) > 0
@@ -213,7 +213,7 @@ _REASONS = """list_filter([
     CASE WHEN Survived IS NULL OR Survived NOT IN (0, 1) THEN 'label' END,
     CASE WHEN Sex IS NULL THEN 'sex_null' END,
     CASE WHEN Fare IS NULL OR isnan(Fare) THEN 'fare_missing' END,
-    CASE WHEN Age IS NOT NULL AND isnan(Age) THEN 'age_nan' END], x -> x IS NOT NULL)"""
+    CASE WHEN Age IS NOT NULL AND isnan(Age) THEN 'age_nan' END], lambda x: x IS NOT NULL)"""
 
 VALIDATE_MANIFEST = f"""
 SELECT PassengerId, source_file, loaded_at, reasons FROM (
