@@ -6,8 +6,9 @@ it.  NaN does not enter the mean either, and stays NaN.  The input is always
 read as double, so the mean is never truncated.
 
 The fitted means are an aggregate with one row per group (two for a
-train/test split), so they are broadcast back to the rows; no window puts a
-whole split into one task.
+train/test split).  When the groups are few they are collected once and
+applied as literals, so later actions scan the input once; otherwise they are
+broadcast back to the rows.  No window puts a whole split into one task.
 """
 
 from __future__ import annotations
@@ -47,6 +48,50 @@ def apply_means(
     ).drop("_fl_by", "_fl_mean")
 
 
+# Fitted means are held on the driver when there are at most this many groups.
+MAX_LITERAL_GROUPS = 64
+
+
+def collect_means(means: DataFrame, *, by: str = "split") -> tuple[dict, DataFrame] | None:
+    """The fitted means as ({group: mean}, the same table held locally), or None when too many groups."""
+    rows = means.limit(MAX_LITERAL_GROUPS + 1).collect()
+    if len(rows) > MAX_LITERAL_GROUPS:
+        return None
+    local = means.sparkSession.createDataFrame(rows, means.schema)
+    return {r[by]: r["mean"] for r in rows}, local
+
+
+def apply_collected_means(
+    df: DataFrame,
+    fitted: dict,
+    column: str,
+    out: str,
+    *,
+    by: str = "split",
+    sentinel: float | None = 26.0,
+) -> DataFrame:
+    """Like ``apply_means``, with the means as literals: no join, no second pass over the input."""
+    mean = F.lit(None).cast("double")
+    for group, value in fitted.items():
+        if group is None:
+            continue
+        mean = F.when(F.col(by) == F.lit(group), F.lit(value).cast("double")).otherwise(mean)
+    value = F.col(column).cast("double")
+    return df.withColumn(out, F.when(missing_or_sentinel(value, sentinel), mean).otherwise(value))
+
+
+def impute_by_group(
+    df: DataFrame, column: str, out: str, *, by: str = "split", sentinel: float | None = 26.0
+) -> tuple[DataFrame, DataFrame, dict | None]:
+    """Fit the means per group and apply them; returns rows, the means table and the collected means."""
+    means = fit_means(df, column, by=by, sentinel=sentinel)
+    collected = collect_means(means, by=by)
+    if collected is None:
+        return apply_means(df, means, column, out, by=by, sentinel=sentinel), means, None
+    fitted, local = collected
+    return apply_collected_means(df, fitted, column, out, by=by, sentinel=sentinel), local, fitted
+
+
 def apply_mean_value(df: DataFrame, mean: float | None, column: str, out: str, *, sentinel: float | None = 26.0) -> DataFrame:
     """Append ``out`` using one fitted mean for every row (e.g. the train mean for new requests)."""
     value = F.col(column).cast("double")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureline.functions.columns import band, spec_split
-from featureline.operators.impute import apply_mean_value, apply_means, fit_means
+from featureline.operators.impute import apply_mean_value, apply_means, impute_by_group
 from featureline.operators.model import LogisticFit, feature_cells, fit_logistic
 from featureline.operators.validate import rejected_rows, valid_rows
 from featureline.operators.vocabulary import Vocabulary, fit_vocabulary
@@ -55,9 +55,10 @@ def add_features(prepared: DataFrame, spec: ModelSpec = MANIFEST, means: DataFra
 
     Returns the feature rows and the fitted means (split, mean, used, replaced).
     """
-    if means is None:
-        means = fit_means(prepared, spec.age, by="split", sentinel=spec.sentinel)
-    imputed = apply_means(prepared, means, spec.age, spec.age_imputed, by="split", sentinel=spec.sentinel)
+    if means is not None:
+        imputed = apply_means(prepared, means, spec.age, spec.age_imputed, by="split", sentinel=spec.sentinel)
+        return add_bands(imputed, spec), means
+    imputed, means, _ = impute_by_group(prepared, spec.age, spec.age_imputed, by="split", sentinel=spec.sentinel)
     return add_bands(imputed, spec), means
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from featureline.functions.columns import band, spec_split
 from featureline.operators import sketches
 from featureline.operators.evaluate import binary_report, binned_auc
-from featureline.operators.impute import apply_means, fit_means
+from featureline.operators.impute import fit_means, impute_by_group
 from featureline.operators.model import feature_cells, log_loss_summary, objective_trace
 from featureline.operators.validate import rejected_rows, rejections_by_file
 from featureline.operators.versions import changed_versions, count_copies, latest_per_key, one_per_key
@@ -109,8 +109,7 @@ def age_impute_means(spark: SparkSession, folder: str) -> DataFrame:
 def age_imputed(spark: SparkSession, folder: str) -> DataFrame:
     """Every row's Age with NULL and the sentinel replaced by its split's mean."""
     rows = _split_rows(spark, folder)
-    means = fit_means(rows, "Age", by="split", sentinel=SPEC.sentinel)
-    out = apply_means(rows, means, "Age", SPEC.age_imputed, by="split", sentinel=SPEC.sentinel)
+    out, _, _ = impute_by_group(rows, "Age", SPEC.age_imputed, by="split", sentinel=SPEC.sentinel)
     return out.select("PassengerId", "loaded_at", "split", "Age", SPEC.age_imputed)
 
 

@@ -152,13 +152,14 @@ def infer_types(lines: DataFrame) -> DataFrame:
         (F.col("position") < len(MANIFEST_COLUMNS)) & (F.col("token") != F.lit(""))
     )
     t = F.col("token")
-    integral = t.rlike(r"^[+-]?[0-9]+$")
-    is_int = integral & t.try_cast("int").isNotNull()
-    is_long = integral & t.try_cast("bigint").isNotNull()
+    # Casts run only on tokens that look integral: a failing cast is far slower than a pattern test.
+    integral = t.rlike(r"^[+-]?[0-9]{1,19}$")
+    is_int = F.coalesce(F.when(integral, t.try_cast("int").isNotNull()), F.lit(False))
+    is_long = F.coalesce(F.when(integral, t.try_cast("bigint").isNotNull()), F.lit(False))
     is_double = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$") | t.isin(
         "NaN", "Infinity", "+Infinity", "-Infinity", "Inf", "-Inf"
     )
-    is_bool = F.lower(t).isin("true", "false")
+    is_bool = t.rlike(r"^(?i)(true|false)$")
     per_column = tokens.groupBy("position").agg(
         F.count(F.lit(1)).alias("tokens"),
         F.bool_and(is_int).alias("all_int"),
