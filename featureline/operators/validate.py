@@ -29,10 +29,16 @@ def failing_checks(spec: ModelSpec = MANIFEST) -> list[tuple[str, Column]]:
 
 
 def is_valid(spec: ModelSpec = MANIFEST) -> Column:
-    cond = F.lit(True)
-    for _, failing in failing_checks(spec):
-        cond = cond & ~failing
-    return cond
+    """Passes every check; written in positive form so the label and NULL tests reach the Parquet scan."""
+    fare = F.col(spec.fare)
+    age = F.col(spec.age)
+    return (
+        F.col(spec.label).isin(0, 1)
+        & F.col(spec.category).isNotNull()
+        & fare.isNotNull()
+        & ~F.isnan(fare)
+        & (age.isNull() | ~F.isnan(age))
+    )
 
 
 def valid_rows(df: DataFrame, spec: ModelSpec = MANIFEST) -> DataFrame:

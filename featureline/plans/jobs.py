@@ -311,6 +311,22 @@ def holdout_evaluation_run(spark: SparkSession, folder: str, output: str | None
     return spark.read.parquet(f"{target}/report")
 
 
+def holdout_calibration(spark: SparkSession, folder: str, bands: int = 10) -> DataFrame:
+    """Observed survival rate against mean predicted probability per probability band of the holdout.
+
+    Band b holds probabilities in [b / bands, (b + 1) / bands), the last band
+    closed at 1.  A well-calibrated model has observed_rate close to
+    mean_probability in every band.
+    """
+    scored = score_holdout(spark, folder).where(F.col("probability").isNotNull())
+    band_no = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return scored.groupBy(band_no.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col(SPEC.label).cast("double")).alias("observed_rate"),
+    )
+
+
 def approx_holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC of the holdout scores on at most 1000 score groups, and the scored row count."""
     scored = score_holdout(spark, folder).where(F.col("probability").isNotNull())
@@ -345,10 +361,14 @@ REQUEST_COLUMNS = [c for c in MANIFEST_COLUMNS if c != "Survived"]
 def current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reported outcome per passenger, with the number of distinct reports."""
     o = tables.outcomes(spark, folder)
-    return o.groupBy("PassengerId").agg(
-        F.max(F.struct("reported_at", "Survived")).alias("_fl_latest"),
-        F.count_distinct("reported_at").alias("reports"),
-    ).select("PassengerId", "_fl_latest.Survived", "_fl_latest.reported_at", "reports")
+    # Reports equal in PassengerId and reported_at are copies: collapse them first, then
+    # reduce per passenger with fixed-width buffers (a hash aggregate with partial results).
+    reports = o.groupBy("PassengerId", "reported_at").agg(F.max("Survived").alias("Survived"))
+    return reports.groupBy("PassengerId").agg(
+        F.max_by("Survived", "reported_at").alias("Survived"),
+        F.max("reported_at").alias("reported_at"),
+        F.count(F.lit(1)).alias("reports"),
+    )
 
 
 def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ checkpoint folder, and writes through a sink that survives restarts:
   after a stop changes nothing;
 * ``stream_score_requests``: repeated deliveries dropped with streaming
   de-duplication on ``request_id`` (its keys live in the state store), then
-  scored with a model fitted once in batch, into a Parquet file sink;
+  scored with a model fitted once in batch and stored beside the output, so
+  a restart scores with the same model, into a Parquet file sink;
 * ``stream_sex_vocabulary``: running counts in a streaming aggregation,
   whose updated rows are appended to a log; counts only grow, so the latest
   count of a value is its largest;
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 
 from featureline.operators.evaluate import binary_report
 from featureline.operators.vocabulary import rank_counts
-from featureline.plans import features as fp
+from featureline.plans import stored_model
 from featureline.plans.current import CurrentTable
 from featureline.session import run_folder
 from featureline.sources import fs, landed, tables
@@ -116,8 +117,8 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score each distinct request once, with the model fitted in batch on the manifest."""
     out = _output(spark, "stream-scores", output)
-    trained = fp.train(tables.passengers(spark, folder), SPEC)
-    scores = scored_request_stream(spark, folder, trained, max_files_per_trigger=max_files_per_trigger)
+    model = stored_model.fitted_once(spark, tables.passengers(spark, folder), f"{out}/model", SPEC)
+    scores = scored_request_stream(spark, folder, model, max_files_per_trigger=max_files_per_trigger)
     writer = scores.writeStream.format("parquet").option("path", f"{out}/scores").outputMode("append")
     _run(writer, f"{out}/_checkpoints/scores")
     return spark.read.parquet(f"{out}/scores")
@@ -126,7 +127,7 @@ def stream_score_requests(
 def scored_request_stream(
     spark: SparkSession,
     folder: str,
-    trained: fp.TrainedModel,
+    model: stored_model.ScoringModel,
     *,
     max_files_per_trigger: int | None = None,
     deduplicate: bool = True,
@@ -134,11 +135,8 @@ def scored_request_stream(
     """Scores of arriving requests; repeated deliveries dropped by request_id when asked."""
     requests = read_stream(spark, folder, "scoring_requests", max_files_per_trigger=max_files_per_trigger)
     distinct = requests.dropDuplicates(["request_id"]) if deduplicate else requests
-    feats = fp.features_for_new_rows(distinct, trained.prepared.vocabulary, trained.train_mean(), SPEC)
-    p = trained.fit.probability()
-    return feats.select("request_id", "PassengerId", p.alias("probability")).withColumn(
-        "prediction", trained.fit.prediction(F.col("probability"))
-    )
+    scored = stored_model.score_columns(distinct, model, SPEC)
+    return scored.select("request_id", "PassengerId", "probability", "prediction")
 
 
 # Running vocabulary -----------------------------------------------------------------
@@ -177,10 +175,10 @@ def stream_outcome_evaluation(
 ) -> DataFrame:
     """Confusion counts, accuracy and ROC AUC, revised as scores and outcome reports arrive."""
     out = _output(spark, "stream-evaluation", output)
-    trained = fp.train(tables.passengers(spark, folder), SPEC)
+    model = stored_model.fitted_once(spark, tables.passengers(spark, folder), f"{out}/model", SPEC)
     # Repeated deliveries of a request are copies, so the per-passenger aggregation absorbs them.
     scores = scored_request_stream(
-        spark, folder, trained, max_files_per_trigger=max_files_per_trigger, deduplicate=False
+        spark, folder, model, max_files_per_trigger=max_files_per_trigger, deduplicate=False
     ).select(
         "PassengerId",
         "probability",
