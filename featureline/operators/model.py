@@ -20,15 +20,26 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.session import freeze
-
 WEIGHT = "rows"
 
 
+def assemble_vector(df: DataFrame, features: Sequence[str], out: str = "features", *, as_array: bool = False) -> DataFrame:
+    """Pack ``features``, in order, into one vector column (MLlib's ``VectorAssembler``).
+
+    A NULL or NaN feature raises, as the assembler does.  With ``as_array``
+    the vector is returned as ``array<double>``, a type every reader knows.
+    """
+    assembled = VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(df)
+    if as_array:
+        assembled = assembled.withColumn(out, vector_to_array(F.col(out)))
+    return assembled
+
+
 def feature_cells(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Distinct (features, label) combinations with their row counts in ``rows``."""
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).alias(WEIGHT))
@@ -78,11 +89,17 @@ def fit_logistic(
     tol: float = 1e-10,
     threshold: float = 0.5,
 ) -> LogisticFit:
-    """Unpenalised binary logistic regression with intercept on weighted rows."""
-    cells = freeze(cells.select(*[F.col(c).cast("double").alias(c) for c in features],
-                                F.col(label).cast("double").alias(label),
-                                F.col(weight).cast("double").alias(weight)))
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_fl_features").transform(cells)
+    """Unpenalised binary logistic regression with intercept on weighted rows.
+
+    ``cells`` should be small and materialised (see ``freeze``); MLlib keeps
+    its own persisted copy of the rows while it iterates.
+    """
+    cells = cells.select(
+        *[F.col(c).cast("double").alias(c) for c in features],
+        F.col(label).cast("double").alias(label),
+        F.col(weight).cast("double").alias(weight),
+    )
+    assembled = assemble_vector(cells, features, "_fl_features")
     lr = LogisticRegression(
         featuresCol="_fl_features",
         labelCol=label,

@@ -283,10 +283,19 @@ def fit_trace(spark: SparkSession, folder: str) -> DataFrame:
     return objective_trace(spark, trained.fit)
 
 
-def train_on_current_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The model fitted on one latest record per passenger instead of every delivery."""
-    current = current_manifest(tables.passengers(spark, folder))
-    trained = fp.train(current, SPEC)
+def train_on_current_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The model fitted on one latest record per passenger instead of every delivery.
+
+    The current manifest is built and stored first; invalid rows of it are
+    written to a quarantine table beside it.
+    """
+    from featureline.plans.current import CurrentTable
+
+    target = _output(spark, "current-model", output)
+    table = CurrentTable(spark, f"{target}/current_manifest")
+    table.merge(tables.passengers(spark, folder))
+    trained = fp.train(table.read(), SPEC)
+    trained.prepared.rejected.write.mode("errorifexists").parquet(f"{target}/rejected_rows")
     return trained.fit.table(spark, SPEC.features)
 
 
@@ -306,6 +315,7 @@ def holdout_evaluation_run(spark: SparkSession, folder: str, output: str | None
     test = fp.score(trained.features.where(F.col("split") == "test"), trained.fit)
     report = binary_report(test, SPEC.label, "probability", SPEC.threshold)
     target = _output(spark, "holdout-evaluation", output)
+    trained.prepared.rejected.write.mode("errorifexists").parquet(f"{target}/rejected_rows")
     trained.fit.table(spark, SPEC.features).coalesce(1).write.mode("errorifexists").parquet(f"{target}/coefficients")
     report.coalesce(1).write.mode("errorifexists").parquet(f"{target}/report")
     return spark.read.parquet(f"{target}/report")
@@ -371,14 +381,18 @@ def current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return one_per_key(tables.scoring_requests(spark, folder), "request_id")
+def distinct_requests(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per request_id (repeated deliveries of a request are copies), with ``columns``."""
+    requests = tables.scoring_requests(spark, folder)
+    if columns is not None:
+        requests = requests.select("request_id", *[c for c in columns if c != "request_id"])
+    return one_per_key(requests, "request_id")
 
 
 def unseen_category_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests whose Sex is NULL or never seen among valid manifest rows."""
     prepared = fp.prepare(tables.passengers(spark, folder), SPEC)
-    requests = distinct_requests(spark, folder).select("request_id", "PassengerId", "Sex")
+    requests = distinct_requests(spark, folder, ["PassengerId", "Sex"])
     seen = prepared.vocabulary.contains(requests, "Sex", "_fl_seen")
     return seen.where(~F.col("_fl_seen")).drop("_fl_seen")
 
@@ -404,7 +418,7 @@ def request_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
         ).select("source", "_fl_b.feature", "_fl_b.band")
 
     manifest = tables.passengers(spark, folder).select("Age", "Fare")
-    requests = distinct_requests(spark, folder).select("Age", "Fare")
+    requests = distinct_requests(spark, folder, ["Age", "Fare"]).select("Age", "Fare")
     n_train = manifest.select(F.count(F.lit(1))).scalar()
     n_requests = requests.select(F.count(F.lit(1))).scalar()
     counts = long(manifest, "train").unionByName(long(requests, "request")).groupBy("feature", "band").agg(
@@ -427,7 +441,7 @@ def score_requests(spark: SparkSession, folder: str, trained: fp.TrainedModel |
     scored and gets NULLs.
     """
     trained = trained or fp.train(tables.passengers(spark, folder), SPEC)
-    requests = distinct_requests(spark, folder)
+    requests = distinct_requests(spark, folder, ["PassengerId", "Sex", "Age", "Fare"])
     feats = fp.features_for_new_rows(requests, trained.prepared.vocabulary, trained.train_mean(), SPEC)
     scorable = (
         F.col(SPEC.category_indexed).isNotNull()

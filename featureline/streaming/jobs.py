@@ -4,8 +4,9 @@ Every job reads its tables with ``readStream``, keeps its progress in a
 checkpoint folder, and writes through a sink that survives restarts:
 
 * ``stream_validate_lines``: stateless parse into a Parquet file sink,
-  partitioned by kind (``data`` or ``bad``); the sink's commit log makes each
-  line appear once, however often the job is stopped and restarted;
+  partitioned by kind (``data`` rows; ``bad``, ``header`` and ``blank`` lines
+  kept as the quarantine); the sink's commit log makes each line appear
+  once, however often the job is stopped and restarted;
 * ``stream_current_manifest``: each micro-batch is merged into the
   current-manifest snapshots; the merge is idempotent, so a batch replayed
   after a stop changes nothing;
@@ -74,7 +75,7 @@ def stream_validate_lines(
     """Parse landed lines as they arrive; data rows and quarantined lines land once each."""
     out = _output(spark, "stream-intake", output)
     lines = read_stream(spark, folder, "manifest_lines", max_files_per_trigger=max_files_per_trigger)
-    classified = landed.classify(lines).where(F.col("kind").isin("data", "bad"))
+    classified = landed.classify(lines)
     rows = classified.select(
         *MANIFEST_COLUMNS, "source_file", "loaded_at", "line_no", "reason", "line", "kind"
     )
@@ -84,7 +85,7 @@ def stream_validate_lines(
 
 
 def stored_intake(spark: SparkSession, out: str, kind: str = "data") -> DataFrame:
-    """Rows the intake stream committed: typed data rows, or the quarantined lines."""
+    """Rows the intake stream committed: typed data rows, or the quarantined lines of one kind."""
     intake = spark.read.parquet(f"{out.rstrip('/')}/intake").where(F.col("kind") == kind)
     if kind == "data":
         return intake.select(*MANIFEST_COLUMNS, "source_file", "loaded_at", "line_no")

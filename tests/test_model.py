@@ -107,3 +107,24 @@ def test_requests_scored_with_training_state(spark, sf001):
     assert len(scores) == requests.select("request_id").distinct().count()
     unseen = {r.request_id for r in jobs.unseen_category_requests(spark, sf001).collect()}
     assert unseen and all(scores[i].probability is None for i in unseen)
+
+
+def test_assembled_vector_keeps_feature_order(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 0.0), (1.0, 0.0, 2.0)], "a double, b double, c double")
+    from featureline.operators.model import assemble_vector
+
+    got = [r.features for r in assemble_vector(df, ["c", "a", "b"], as_array=True).collect()]
+    assert got == [[0.0, 0.0, 0.0], [2.0, 1.0, 0.0]]
+    bad = spark.createDataFrame([(None, 1.0, 1.0)], "a double, b double, c double")
+    with pytest.raises(Exception):
+        assemble_vector(bad, ["a", "b", "c"]).collect()
+
+
+def test_holdout_calibration_bands_cover_the_scored_rows(spark, sf0001):
+    bands = jobs.holdout_calibration(spark, sf0001).collect()
+    scored = jobs.score_holdout(spark, sf0001).where(F.col("probability").isNotNull())
+    assert sum(b.rows for b in bands) == scored.count()
+    for b in bands:
+        assert 0 <= b.band <= 9
+        assert b.band / 10 <= b.mean_probability <= (b.band + 1) / 10
+        assert 0.0 <= b.observed_rate <= 1.0

@@ -111,3 +111,14 @@ def test_default_round_trip_is_lossy(spark, scratch):
     back = delimited.scan_csv_default(spark, target)
     assert dict(back.dtypes)["code"] == "int"
     assert sorted(tuple(r) for r in back.collect()) == [(7, "tail"), (12, None)]
+
+
+def test_scan_tsv_with_schema_and_with_inference(spark, scratch):
+    path = os.path.join(scratch, "manifest.tsv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + GOOD + "\n" + _line("8", "0", "1", "Roe, Ms. Test", "female", "", "1", "0", "007", "9.5", "B2", "C") + "\n")
+    schema = T.StructType([T.StructField(c, PASSENGERS_SCHEMA[c].dataType) for c in MANIFEST_COLUMNS])
+    typed = delimited.scan_tsv(spark, path, schema).collect()
+    assert [(r.PassengerId, r.Age, r.Ticket) for r in typed] == [(7, 22.5, "A/5 001"), (8, None, "007")]
+    inferred = dict(delimited.scan_tsv(spark, path).dtypes)
+    assert inferred["PassengerId"] == "int" and inferred["Age"] == "double" and inferred["Ticket"] == "string"
