@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureline.functions.columns import band, spec_split
@@ -69,9 +69,21 @@ def features_for_new_rows(df: DataFrame, vocabulary: Vocabulary, age_mean: float
     return add_bands(imputed, spec)
 
 
+def complete_rows(features: DataFrame, spec: ModelSpec = MANIFEST) -> Column:
+    """Rows a fit can use: every feature present and a 0/1 label.
+
+    Validated manifest rows always qualify; on unvalidated tables a row with a
+    missing fare or label stays in the feature table but cannot enter the fit.
+    """
+    cond = F.col(spec.label).isin(0, 1)
+    for c in spec.features:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(c)
+    return cond
+
+
 def train_cells(features: DataFrame, spec: ModelSpec = MANIFEST) -> DataFrame:
-    """Checkpointed (features, label, rows) cells of the train split."""
-    train = features.where(F.col("split") == "train")
+    """Checkpointed (features, label, rows) cells of the complete train rows."""
+    train = features.where((F.col("split") == "train") & complete_rows(features, spec))
     return freeze(feature_cells(train, spec.features, spec.label))
 
 
