@@ -8,7 +8,7 @@ read as double, so the mean is never truncated.
 The fitted means are an aggregate with one row per group (two for a
 train/test split).  When the groups are few they are collected once and
 applied as literals, so later actions scan the input once; otherwise they are
-broadcast back to the rows.  No window puts a whole split into one task.
+joined back to the rows.  No window puts a whole split into one task.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ def apply_means(
     sentinel: float | None = 26.0,
 ) -> DataFrame:
     """Append ``out``: the group's mean where ``column`` is NULL or the sentinel, else the value."""
-    fitted = F.broadcast(means.select(F.col(by).alias("_fl_by"), F.col("mean").alias("_fl_mean")))
+    # One row per group, but the group count is not bounded here: no broadcast hint, so
+    # adaptive execution broadcasts it only when its measured size is small.
+    fitted = means.select(F.col(by).alias("_fl_by"), F.col("mean").alias("_fl_mean"))
     value = F.col(column).cast("double")
     joined = df.join(fitted, df[by].eqNullSafe(fitted["_fl_by"]), "left")
     return joined.withColumn(

@@ -10,13 +10,16 @@ eagerly, and all of it is bounded in size.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featureline.functions.columns import band, spec_split
-from featureline.operators.impute import apply_mean_value, apply_means, impute_by_group
+from featureline.functions.columns import missing_or_sentinel, usable_value
+from featureline.operators.impute import apply_collected_means, apply_mean_value, apply_means, impute_by_group
 from featureline.operators.model import LogisticFit, feature_cells, fit_logistic
 from featureline.operators.validate import rejected_rows, valid_rows
 from featureline.operators.vocabulary import Vocabulary, fit_vocabulary
@@ -29,19 +32,86 @@ class Prepared:
     rows: DataFrame  # valid rows, then <category>_indexed and split
     rejected: DataFrame  # invalid rows with their reasons
     vocabulary: Vocabulary
+    # Per-split age means fitted in the same pass as the vocabulary, when both are small.
+    means: DataFrame | None = None
+    fitted_means: dict | None = None
 
 
 def with_split(df: DataFrame, spec: ModelSpec = MANIFEST) -> DataFrame:
     return df.withColumn("split", spec_split(spec))
 
 
+def fit_state(rows: DataFrame, spec: ModelSpec = MANIFEST) -> tuple[Vocabulary, dict, DataFrame] | None:
+    """Fit the category vocabulary and the per-split age means in one pass.
+
+    Both are reductions of ``groupBy(category, split)``: the vocabulary sums
+    its counts over splits, the means sum its age sums over categories.  One
+    aggregation with partial results replaces two scans of the input.  Returns
+    None when the groups are too many to hold (then each is fitted on its own).
+    """
+    value = F.col(spec.age).cast("double")
+    usable = usable_value(value, spec.sentinel)
+    stats = rows.groupBy(spec.category, "split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(usable).alias("age_sum"),
+        F.count(usable).alias("used"),
+        F.count_if(missing_or_sentinel(value, spec.sentinel)).alias("replaced"),
+    )
+    limit = 2 * spec.max_local_vocabulary + 2
+    got = stats.orderBy(spec.category, "split").limit(limit + 1).collect()
+    if len(got) > limit:
+        return None
+    counts: dict[str, int] = {}
+    sums: dict[str, list[float]] = {}
+    used: dict[str, int] = {}
+    replaced: dict[str, int] = {}
+    for r in got:
+        if r[spec.category] is not None:
+            counts[r[spec.category]] = counts.get(r[spec.category], 0) + int(r["rows"])
+        split = r["split"]
+        if r["age_sum"] is not None:
+            sums.setdefault(split, []).append(r["age_sum"])
+        used[split] = used.get(split, 0) + int(r["used"])
+        replaced[split] = replaced.get(split, 0) + int(r["replaced"])
+    ordered = tuple(sorted(counts.items(), key=lambda t: (-t[1], t[0])))
+    spark = rows.sparkSession
+    table = spark.createDataFrame(
+        [(v, c, float(i)) for i, (v, c) in enumerate(ordered)],
+        T.StructType(
+            [
+                T.StructField(spec.category, T.StringType(), True),
+                T.StructField("rows", T.LongType(), False),
+                T.StructField("idx", T.DoubleType(), False),
+            ]
+        ),
+    )
+    vocabulary = Vocabulary(spec.category, table, len(ordered), ordered)
+    fitted = {
+        split: (math.fsum(sums.get(split, [])) / used[split]) if used[split] else None for split in used
+    }
+    means = spark.createDataFrame(
+        [(split, fitted[split], used[split], replaced[split]) for split in used],
+        "split string, mean double, used bigint, replaced bigint",
+    )
+    return vocabulary, fitted, means
+
+
 def prepare(df: DataFrame, spec: ModelSpec = MANIFEST, *, validate: bool = True) -> Prepared:
-    """Validate, fit the category vocabulary on the valid rows, index, and split."""
+    """Validate, fit the category vocabulary on the valid rows, index, and split.
+
+    The per-split age means are fitted in the same pass when they fit on the
+    driver, and ``add_features`` then uses them.
+    """
     rows = valid_rows(df, spec) if validate else df
     rejected = rejected_rows(df, spec) if validate else df.limit(0)
-    vocabulary = fit_vocabulary(rows, spec.category, max_local=spec.max_local_vocabulary)
-    indexed = vocabulary.index(rows, spec.category, spec.category_indexed)
-    return Prepared(with_split(indexed, spec), rejected, vocabulary)
+    split_rows = with_split(rows, spec)
+    state = fit_state(split_rows, spec)
+    if state is None:
+        vocabulary = fit_vocabulary(rows, spec.category, max_local=spec.max_local_vocabulary)
+        return Prepared(vocabulary.index(split_rows, spec.category, spec.category_indexed), rejected, vocabulary)
+    vocabulary, fitted, means = state
+    indexed = vocabulary.index(split_rows, spec.category, spec.category_indexed)
+    return Prepared(indexed, rejected, vocabulary, means, fitted)
 
 
 def add_bands(df: DataFrame, spec: ModelSpec = MANIFEST) -> DataFrame:
@@ -50,11 +120,22 @@ def add_bands(df: DataFrame, spec: ModelSpec = MANIFEST) -> DataFrame:
     )
 
 
-def add_features(prepared: DataFrame, spec: ModelSpec = MANIFEST, means: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def add_features(
+    prepared: DataFrame | Prepared, spec: ModelSpec = MANIFEST, means: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Impute age with each split's own mean, then add the age and fare bands.
 
-    Returns the feature rows and the fitted means (split, mean, used, replaced).
+    ``prepared`` is a ``Prepared`` (its means are reused when it carries them)
+    or a frame with a ``split`` column.  Returns the feature rows and the
+    fitted means (split, mean, used, replaced).
     """
+    if isinstance(prepared, Prepared):
+        if means is None and prepared.fitted_means is not None:
+            imputed = apply_collected_means(
+                prepared.rows, prepared.fitted_means, spec.age, spec.age_imputed, by="split", sentinel=spec.sentinel
+            )
+            return add_bands(imputed, spec), prepared.means
+        prepared = prepared.rows
     if means is not None:
         imputed = apply_means(prepared, means, spec.age, spec.age_imputed, by="split", sentinel=spec.sentinel)
         return add_bands(imputed, spec), means
@@ -114,7 +195,7 @@ class TrainedModel:
 def train(df: DataFrame, spec: ModelSpec = MANIFEST, *, max_iter: int | None = None) -> TrainedModel:
     """The whole in-memory run: prepare, features, cells and fit."""
     prepared = prepare(df, spec)
-    features, means = add_features(prepared.rows, spec)
+    features, means = add_features(prepared, spec)
     cells = train_cells(features, spec)
     fit = fit_on_cells(cells, spec, max_iter=max_iter)
     return TrainedModel(prepared, features, means, cells, fit)

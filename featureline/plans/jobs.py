@@ -158,10 +158,14 @@ def landed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 def csv_stage_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the manifest as comma-delimited parts with headers and read the folder back, losslessly."""
     p = tables.passengers(spark, folder)
+    schema = p.schema
     target = _output(spark, "csv-round-trip", output) + "/passengers.csv"
-    parts = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    delimited.write_csv(p.repartition(parts), target)
-    return delimited.read_csv(spark, target, p.schema)
+    # Parts follow the input's partitions; a single-partition input is spread
+    # over several tasks first, so the folder always holds several parts.
+    if p.rdd.getNumPartitions() < 2:
+        p = p.repartition(max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    delimited.write_csv(p, target)
+    return delimited.read_csv(spark, target, schema)
 
 
 def csv_default_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -221,7 +225,7 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
     prepared = fp.prepare(tables.passengers(spark, folder), SPEC)
-    features, _ = fp.add_features(prepared.rows, SPEC)
+    features, _ = fp.add_features(prepared, SPEC)
     return features
 
 
