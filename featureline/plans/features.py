@@ -143,6 +143,21 @@ def add_features(
     return add_bands(imputed, spec), means
 
 
+def split_features(prepared: Prepared, split: str, spec: ModelSpec = MANIFEST) -> DataFrame:
+    """Feature rows of one split, imputed with that split's mean as a literal.
+
+    Selecting the split first and imputing with a constant keeps the keyed
+    hash out of every later expression: filters on the features (pushed below
+    the projections by the optimizer) then never recompute it.
+    """
+    rows = prepared.rows.where(F.col("split") == F.lit(split))
+    if prepared.fitted_means is None:
+        features, _ = add_features(prepared, spec)
+        return features.where(F.col("split") == F.lit(split))
+    mean = prepared.fitted_means.get(split)
+    return add_bands(apply_mean_value(rows, mean, spec.age, spec.age_imputed, sentinel=spec.sentinel), spec)
+
+
 def features_for_new_rows(df: DataFrame, vocabulary: Vocabulary, age_mean: float | None, spec: ModelSpec = MANIFEST) -> DataFrame:
     """Features of rows outside the training table, with fitted state from training."""
     indexed = vocabulary.index(df, spec.category, spec.category_indexed)
@@ -163,7 +178,10 @@ def complete_rows(features: DataFrame, spec: ModelSpec = MANIFEST) -> Column:
 
 
 def train_cells(features: DataFrame, spec: ModelSpec = MANIFEST) -> DataFrame:
-    """Checkpointed (features, label, rows) cells of the complete train rows."""
+    """Checkpointed (features, label, rows) cells of the complete train rows.
+
+    ``features`` may hold both splits or the train split only.
+    """
     train = features.where((F.col("split") == "train") & complete_rows(features, spec))
     return freeze(feature_cells(train, spec.features, spec.label))
 
@@ -186,19 +204,25 @@ class TrainedModel:
     means: DataFrame
     cells: DataFrame
     fit: LogisticFit
+    spec: ModelSpec = MANIFEST
 
     def train_mean(self) -> float | None:
+        if self.prepared.fitted_means is not None:
+            return self.prepared.fitted_means.get("train")
         row = self.means.where(F.col("split") == "train").select("mean").first()
         return None if row is None else row[0]
 
+    def split_features(self, split: str) -> DataFrame:
+        return split_features(self.prepared, split, self.spec)
+
 
 def train(df: DataFrame, spec: ModelSpec = MANIFEST, *, max_iter: int | None = None) -> TrainedModel:
     """The whole in-memory run: prepare, features, cells and fit."""
     prepared = prepare(df, spec)
     features, means = add_features(prepared, spec)
-    cells = train_cells(features, spec)
+    cells = train_cells(split_features(prepared, "train", spec), spec)
     fit = fit_on_cells(cells, spec, max_iter=max_iter)
-    return TrainedModel(prepared, features, means, cells, fit)
+    return TrainedModel(prepared, features, means, cells, fit, spec)
 
 
 def score(features: DataFrame, fit: LogisticFit) -> DataFrame:

@@ -231,8 +231,8 @@ def _features(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Contingency table of the three features and the label over valid train rows."""
-    train = _features(spark, folder).where(F.col("split") == "train")
-    return feature_cells(train, SPEC.features, SPEC.label)
+    prepared = fp.prepare(tables.passengers(spark, folder), SPEC)
+    return feature_cells(fp.split_features(prepared, "train", SPEC), SPEC.features, SPEC.label)
 
 
 def bucket_survival_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +306,7 @@ def train_on_current_manifest(spark: SparkSession, folder: str, output: str | No
 def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Probability and predicted class of every valid test row under the train fit."""
     trained = fp.train(tables.passengers(spark, folder), SPEC)
-    test = trained.features.where(F.col("split") == "test")
+    test = trained.split_features("test")
     return fp.score(test, trained.fit).select("PassengerId", "loaded_at", SPEC.label, "probability", "prediction")
 
 
@@ -316,7 +316,7 @@ def holdout_evaluation_run(spark: SparkSession, folder: str, output: str | None
     The coefficients are written beside the report so that the two stay together.
     """
     trained = fp.train(tables.passengers(spark, folder), SPEC)
-    test = fp.score(trained.features.where(F.col("split") == "test"), trained.fit)
+    test = fp.score(trained.split_features("test"), trained.fit)
     report = binary_report(test, SPEC.label, "probability", SPEC.threshold)
     target = _output(spark, "holdout-evaluation", output)
     trained.prepared.rejected.write.mode("errorifexists").parquet(f"{target}/rejected_rows")
