@@ -513,21 +513,17 @@ def merge_landed_lines(spark: SparkSession, folder: str, output: str | None = No
     from featureline.plans.current import CurrentTable
 
     target = _output(spark, "merge-landed", output)
-    lines = tables.manifest_lines(spark, folder)
-    landed.bad_lines(lines).write.mode("errorifexists").parquet(f"{target}/bad_lines")
-    parsed = landed.store_parsed(lines, f"{target}/parsed_lines")
+    intake = landed.store_intake(tables.manifest_lines(spark, folder), f"{target}/intake")
     table = CurrentTable(spark, f"{target}/current_manifest")
-    table.merge(tables.passengers(spark, folder))
-    table.merge(parsed)
+    table.merge(tables.passengers(spark, folder).unionByName(intake.data(), allowMissingColumns=True))
     return table.read()
 
 
 def full_run_from_landed_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """From raw landed lines: quarantine bad lines, then the staged survival-model run."""
     target = _output(spark, "landed-run", output)
-    lines = tables.manifest_lines(spark, folder)
-    landed.bad_lines(lines).write.mode("errorifexists").parquet(f"{target}/bad_lines")
-    parsed = landed.store_parsed(lines, f"{target}/parsed_lines")
+    intake = landed.store_intake(tables.manifest_lines(spark, folder), f"{target}/intake")
+    parsed = intake.data()
     base = T.StructType(
         list(PASSENGERS_SCHEMA.fields) + [T.StructField("line_no", T.IntegerType(), True)]
     )

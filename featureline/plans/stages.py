@@ -1,6 +1,7 @@
 """The three-stage job with stored stage outputs and resumable reruns.
 
-    prepare   passengers -> data_initiated.csv, data_initiated_test.csv, prepare_rejected
+    prepare   passengers -> data_initiated.csv, data_initiated_test.csv, prepare_rejected,
+                            prepare_age_means
     features  prepared   -> data_transformed.csv, data_transformed_test.csv
     model     features   -> model_coefficients
 
@@ -9,6 +10,10 @@ under ``<output>/_attempts``; when the write has committed, each split's
 folder is marked complete and moved to its final name.  A stage is complete
 when all its final folders exist with their ``_SUCCESS`` markers.
 
+The prepare stage fits the category vocabulary and each split's age mean in
+one pass and stores the means beside its folders; the feature stage applies
+them to each split's folder as a constant, so it reads its input once.
+
 Without ``resume`` a stage fails before writing anything if one of its final
 folders exists.  With ``resume`` complete stages are reused untouched; a
 partial stage's leftover folders are moved aside into ``_attempts`` and the
@@ -26,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.plans.features import add_features, fit_on_cells, prepare, train_cells
+from featureline.operators.impute import apply_mean_value, fit_means
+from featureline.plans.features import add_bands, fit_on_cells, prepare, train_cells
 from featureline.sources import fs
 from featureline.sources.delimited import read_csv, write_csv
 from featureline.spec import MANIFEST, PASSENGERS_SCHEMA, ModelSpec
@@ -34,6 +40,7 @@ from featureline.spec import MANIFEST, PASSENGERS_SCHEMA, ModelSpec
 PREPARED_TRAIN = "data_initiated.csv"
 PREPARED_TEST = "data_initiated_test.csv"
 PREPARE_REJECTED = "prepare_rejected"
+PREPARE_MEANS = "prepare_age_means"
 FEATURES_TRAIN = "data_transformed.csv"
 FEATURES_TEST = "data_transformed_test.csv"
 COEFFICIENTS = "model_coefficients"
@@ -120,19 +127,34 @@ class StagedRun:
             columns = [*passengers.columns, spec.category_indexed, "split"]
             write_csv(prepared.rows.select(*columns), f"{attempt}/rows", partition_by="split")
             prepared.rejected.write.mode("errorifexists").parquet(f"{attempt}/rejected")
+            means = prepared.means
+            if means is None:
+                means = fit_means(prepared.rows, spec.age, by="split", sentinel=spec.sentinel)
+            means.coalesce(1).write.mode("errorifexists").parquet(f"{attempt}/means")
             return {
                 PREPARED_TRAIN: f"{attempt}/rows/split=train",
                 PREPARED_TEST: f"{attempt}/rows/split=test",
                 PREPARE_REJECTED: f"{attempt}/rejected",
+                PREPARE_MEANS: f"{attempt}/means",
             }
 
-        self._run("prepare", [PREPARED_TRAIN, PREPARED_TEST, PREPARE_REJECTED], produce)
+        self._run("prepare", [PREPARED_TRAIN, PREPARED_TEST, PREPARE_REJECTED, PREPARE_MEANS], produce)
 
-    def prepared(self, base: T.StructType = PASSENGERS_SCHEMA) -> DataFrame:
+    def prepared(self, base: T.StructType = PASSENGERS_SCHEMA, splits: tuple[str, ...] = ("train", "test")) -> DataFrame:
         schema = prepared_schema(self.spec, base)
-        train = read_csv(self.spark, self.path(PREPARED_TRAIN), schema).withColumn("split", F.lit("train"))
-        test = read_csv(self.spark, self.path(PREPARED_TEST), schema).withColumn("split", F.lit("test"))
-        return train.unionByName(test)
+        parts = [self._prepared_split(split, schema) for split in splits]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def _prepared_split(self, split: str, schema: T.StructType) -> DataFrame:
+        folder = PREPARED_TRAIN if split == "train" else PREPARED_TEST
+        return read_csv(self.spark, self.path(folder), schema).withColumn("split", F.lit(split))
+
+    def age_means(self) -> DataFrame:
+        """The per-split age means fitted by the prepare stage (split, mean, used, replaced)."""
+        return self.spark.read.parquet(self.path(PREPARE_MEANS))
 
     def rejected(self) -> DataFrame:
         return self.spark.read.parquet(self.path(PREPARE_REJECTED))
@@ -142,7 +164,14 @@ class StagedRun:
         spec = self.spec
 
         def produce(attempt: str) -> dict[str, str]:
-            features, _ = add_features(self.prepared(base), spec)
+            schema = prepared_schema(spec, base)
+            means = {r["split"]: r["mean"] for r in self.age_means().collect()}
+            parts = []
+            for split in ("train", "test"):
+                rows = self._prepared_split(split, schema)
+                imputed = apply_mean_value(rows, means.get(split), spec.age, spec.age_imputed, sentinel=spec.sentinel)
+                parts.append(add_bands(imputed, spec))
+            features = parts[0].unionByName(parts[1])
             write_csv(features.select(*feature_columns(spec), "split"), f"{attempt}/rows", partition_by="split")
             return {FEATURES_TRAIN: f"{attempt}/rows/split=train", FEATURES_TEST: f"{attempt}/rows/split=test"}
 

@@ -93,14 +93,36 @@ def parse_lines(lines: DataFrame, *, keep: tuple[str, ...] = ("source_file", "li
     return classify(lines).where(F.col("kind") == "data").select(*MANIFEST_COLUMNS, *keep)
 
 
-def store_parsed(lines: DataFrame, target: str, *, keep: tuple[str, ...] = ("source_file", "loaded_at", "line_no")) -> DataFrame:
-    """Write the typed data rows as a Parquet table and read it back.
+class StoredIntake:
+    """Landed lines classified once and stored as Parquet, partitioned by kind.
 
-    Later steps filter and aggregate on the typed columns many times; reading
-    a stored table parses every line once and cuts the lineage there.
+    The data rows (typed) and the quarantined lines (bad, header, blank, each
+    with its raw text) come from one pass over the lines.  Later steps filter
+    and aggregate on the typed columns many times; reading the stored table
+    parses every line once and cuts the lineage there.
     """
-    parse_lines(lines, keep=keep).write.mode("errorifexists").parquet(target)
-    return lines.sparkSession.read.parquet(target)
+
+    def __init__(self, spark, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def data(self) -> DataFrame:
+        """Typed manifest rows with source_file, loaded_at and line_no."""
+        return self._read().where(F.col("kind") == "data").select(*MANIFEST_COLUMNS, "source_file", "loaded_at", "line_no")
+
+    def quarantine(self) -> DataFrame:
+        """Lines that are not data: source_file, line_no, reason (bad lines only) and the raw line."""
+        return self._read().where(F.col("kind") == "bad").select("source_file", "line_no", "reason", "line")
+
+
+def store_intake(lines: DataFrame, target: str) -> StoredIntake:
+    """Classify ``lines`` and write them to ``target`` partitioned by kind, in one pass."""
+    rows = classify(lines).select(*MANIFEST_COLUMNS, "source_file", "loaded_at", "line_no", "reason", "line", "kind")
+    rows.write.mode("errorifexists").partitionBy("kind").parquet(target)
+    return StoredIntake(lines.sparkSession, target)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
