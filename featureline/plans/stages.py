@@ -45,9 +45,6 @@ FEATURES_TRAIN = "data_transformed.csv"
 FEATURES_TEST = "data_transformed_test.csv"
 COEFFICIENTS = "model_coefficients"
 
-SPLIT_FOLDERS = {"train": "", "test": "_test"}
-
-
 def prepared_schema(spec: ModelSpec = MANIFEST, base: T.StructType = PASSENGERS_SCHEMA) -> T.StructType:
     return T.StructType(list(base.fields) + [T.StructField(spec.category_indexed, T.DoubleType(), True)])
 

@@ -23,7 +23,6 @@ from featureline.spec import MANIFEST_COLUMNS, MANIFEST_TYPES, MISSING_TOKENS
 
 HEADER = "\t".join(MANIFEST_COLUMNS)
 BOM = "\ufeff"  # byte-order mark
-LINE_COLUMNS = ("source_file", "loaded_at", "line_no", "line")
 
 
 def _strip_cr(line: Column) -> Column:
