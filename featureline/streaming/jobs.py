@@ -7,9 +7,10 @@ checkpoint folder, and writes through a sink that survives restarts:
   partitioned by kind (``data`` rows; ``bad``, ``header`` and ``blank`` lines
   kept as the quarantine); the sink's commit log makes each line appear
   once, however often the job is stopped and restarted;
-* ``stream_current_manifest``: each micro-batch is merged into the
-  current-manifest snapshots; the merge is idempotent, so a batch replayed
-  after a stop changes nothing;
+* ``stream_current_manifest``: the current version of each passenger is
+  the state of a streaming aggregation; each micro-batch appends the changed
+  passengers to a log whose latest version per passenger is the table, so a
+  batch replayed after a stop changes nothing;
 * ``stream_score_requests``: repeated deliveries dropped with streaming
   de-duplication on ``request_id`` (its keys live in the state store), then
   scored with a model fitted once in batch and stored beside the output, so
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 from featureline.operators.evaluate import binary_report
 from featureline.operators.vocabulary import rank_counts
 from featureline.plans import stored_model
-from featureline.plans.current import CurrentTable
+from featureline.operators.versions import latest_per_key
 from featureline.session import run_folder
 from featureline.sources import fs, landed, tables
 from featureline.spec import MANIFEST, MANIFEST_COLUMNS
@@ -98,16 +99,33 @@ def stored_intake(spark: SparkSession, out: str, kind: str = "data") -> DataFram
 def stream_current_manifest(
     spark: SparkSession, folder: str, output: str | None = None, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merge each micro-batch of deliveries into the current manifest; late old versions never win."""
+    """Merge each micro-batch of deliveries into the current manifest; late old versions never win.
+
+    The current version of every passenger lives in the state store of a
+    streaming ``max(struct(loaded_at, ...))`` aggregation.  Each micro-batch
+    emits only the passengers whose version changed, and appends them to a
+    change log; the current table is the latest logged version per passenger.
+    A micro-batch costs work in proportion to the batch, not to the table, and
+    a batch replayed after a stop only repeats log rows that the reduction
+    absorbs.
+    """
     out = _output(spark, "stream-current", output)
-    table = CurrentTable(spark, f"{out}/current_manifest")
     deliveries = read_stream(spark, folder, "passengers", max_files_per_trigger=max_files_per_trigger)
+    columns = deliveries.columns
+    rest = [c for c in columns if c not in ("PassengerId", "loaded_at")]
+    current = deliveries.groupBy("PassengerId").agg(F.max(F.struct("loaded_at", *rest)).alias("_fl_v"))
+    changed = current.select("PassengerId", *[F.col(f"_fl_v.{c}").alias(c) for c in ["loaded_at", *rest]])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*columns).write.mode("append").parquet(f"{out}/changes")
+
+    _run(changed.writeStream.outputMode("update").foreachBatch(append), f"{out}/_checkpoints/current")
+    return current_from_changes(spark, out)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
 
-    _run(deliveries.writeStream.foreachBatch(merge), f"{out}/_checkpoints/current")
-    return table.read()
+def current_from_changes(spark: SparkSession, out: str) -> DataFrame:
+    """The current manifest: the latest logged version of each passenger."""
+    return latest_per_key(spark.read.parquet(f"{out.rstrip('/')}/changes"), "PassengerId", ["loaded_at"])
 
 
 # Scoring requests -------------------------------------------------------------------
