@@ -122,3 +122,27 @@ def test_scan_tsv_with_schema_and_with_inference(spark, scratch):
     assert [(r.PassengerId, r.Age, r.Ticket) for r in typed] == [(7, 22.5, "A/5 001"), (8, None, "007")]
     inferred = dict(delimited.scan_tsv(spark, path).dtypes)
     assert inferred["PassengerId"] == "int" and inferred["Age"] == "double" and inferred["Ticket"] == "string"
+
+
+def test_inference_agrees_with_the_csv_reader(spark, scratch):
+    # Landed files made up for the test: a clean one and one with missing-value tokens and a stray header.
+    files = {
+        "a.tsv": [HEADER, GOOD, _line("8", "0", "1", "Roe, Ms. Test", "female", "", "1", "0", "007", "9.5", "B2", "C")],
+        "b.tsv": [
+            HEADER,
+            _line("9", "1", "2", "Poe, Mr. Test", "male", "NA", "0", "0", "x", "10", "", "S"),
+            HEADER,
+            _line("3000000001", "0", "3", "Lee, Mr. Test", "male", "4", "0", "0", "y", "7", "", "Q"),
+        ],
+    }
+    folder = os.path.join(scratch, "landed")
+    os.makedirs(folder)
+    rows = []
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        rows += [(name, LOADED, n + 1, text) for n, text in enumerate(lines)]
+    reader_types = dict(spark.read.csv(folder, sep="\t", header=True, inferSchema=True).dtypes)
+    table = spark.createDataFrame(rows, "source_file string, loaded_at timestamp, line_no int, line string")
+    ours = {r.column: r.inferred_type for r in landed.infer_types(table).collect()}
+    assert ours == reader_types
