@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.functions.columns import band, spec_split
-from featureline.functions.columns import missing_or_sentinel, usable_value
+from featureline.functions.columns import band, missing_or_sentinel, spec_split, usable_value
 from featureline.operators.impute import apply_collected_means, apply_mean_value, apply_means, impute_by_group
 from featureline.operators.model import LogisticFit, feature_cells, fit_logistic
 from featureline.operators.validate import rejected_rows, valid_rows
