@@ -28,7 +28,7 @@ from featureline.plans.current import CurrentTable
 from featureline.plans.stages import StagedRun, feature_columns
 from featureline.session import run_folder
 from featureline.sources import delimited, landed, tables
-from featureline.spec import MANIFEST, MANIFEST_COLUMNS, ORIGINAL_MAX_ITER, PASSENGERS_SCHEMA
+from featureline.spec import MANIFEST, MANIFEST_COLUMNS, TRACE_MAX_ITER, PASSENGERS_SCHEMA
 
 SPEC = MANIFEST
 
@@ -283,8 +283,8 @@ def logistic_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_trace(spark: SparkSession, folder: str) -> DataFrame:
-    """Objective after each iteration of the fit, capped at the original job's 10 iterations."""
-    trained = fp.train(tables.passengers(spark, folder), SPEC, max_iter=ORIGINAL_MAX_ITER)
+    """Objective after each iteration of the survival model fit, capped at 10 iterations."""
+    trained = fp.train(tables.passengers(spark, folder), SPEC, max_iter=TRACE_MAX_ITER)
     return objective_trace(spark, trained.fit)
 
 

@@ -113,5 +113,5 @@ class ModelSpec:
 
 MANIFEST = ModelSpec()
 
-# The iteration cap of the original job's fit, kept for the fit trace.
-ORIGINAL_MAX_ITER = 10
+# Iteration cap of the fit trace: the survival model's classic 10-iteration fit.
+TRACE_MAX_ITER = 10
