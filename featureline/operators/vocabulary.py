@@ -87,11 +87,11 @@ def fit_vocabulary(df: DataFrame, column: str, *, max_local: int = 10_000) -> Vo
 def rank_counts(counts: DataFrame, column: str, *, max_local: int = 10_000) -> Vocabulary:
     """Rank (value, rows) pairs, one per distinct non-NULL value, into a vocabulary."""
     spark = counts.sparkSession
-    # A top-k in one job: each task keeps at most max_local + 1 rows, so the check itself is bounded.
-    order = [F.col("rows").desc(), F.col(column).asc()]
-    head = counts.orderBy(*order).limit(max_local + 1).collect()
+    # An unordered limit reads partitions until it has max_local + 1 rows, so at most that
+    # many reach the driver; only a vocabulary within the limit is then sorted there.
+    head = counts.limit(max_local + 1).collect()
     if len(head) <= max_local:
-        ordered = tuple((r[column], int(r["rows"])) for r in head)
+        ordered = tuple(sorted(((r[column], int(r["rows"])) for r in head), key=lambda t: (-t[1], t[0])))
         rows = [(v, c, float(i)) for i, (v, c) in enumerate(ordered)]
         table = spark.createDataFrame(rows, _schema(column))
         return Vocabulary(column, table, len(ordered), ordered)

@@ -57,7 +57,8 @@ def fit_state(rows: DataFrame, spec: ModelSpec = MANIFEST) -> tuple[Vocabulary,
         F.count_if(missing_or_sentinel(value, spec.sentinel)).alias("replaced"),
     )
     limit = 2 * spec.max_local_vocabulary + 2
-    got = stats.orderBy(spec.category, "split").limit(limit + 1).collect()
+    # At most limit + 1 rows reach the driver, whatever the table's size.
+    got = stats.limit(limit + 1).collect()
     if len(got) > limit:
         return None
     counts: dict[str, int] = {}
