@@ -270,6 +270,13 @@ def feature_stage(spark: SparkSession, folder: str, output: str | None = None) -
     return run.feature_rows().select(cols[0], "split", *cols[1:])
 
 
+def stage_outputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the staged job and list every stage folder it left, with its rows and completeness."""
+    run = StagedRun(spark, _output(spark, "stage-outputs", output), SPEC)
+    run.run_all(tables.passengers(spark, folder))
+    return run.outputs()
+
+
 def run_resumable(spark: SparkSession, passengers: DataFrame, output: str) -> DataFrame:
     """Rerun the staged job into ``output``, reusing complete stages and redoing the rest."""
     run = StagedRun(spark, output, SPEC, resume=True)

@@ -200,6 +200,40 @@ class StagedRun:
     def coefficients(self) -> DataFrame:
         return self.spark.read.parquet(self.path(COEFFICIENTS))
 
+    def outputs(self, base: T.StructType = PASSENGERS_SCHEMA) -> DataFrame:
+        """One row per stage folder: stage, folder, split, rows and whether it is complete.
+
+        The row counts of all folders come from one job (a union of counts).
+        """
+        listing = [
+            ("prepare", PREPARED_TRAIN, "train", "csv", prepared_schema(self.spec, base)),
+            ("prepare", PREPARED_TEST, "test", "csv", prepared_schema(self.spec, base)),
+            ("prepare", PREPARE_REJECTED, None, "parquet", None),
+            ("prepare", PREPARE_MEANS, None, "parquet", None),
+            ("features", FEATURES_TRAIN, "train", "csv", features_schema(self.spec, base)),
+            ("features", FEATURES_TEST, "test", "csv", features_schema(self.spec, base)),
+            ("model", COEFFICIENTS, None, "parquet", None),
+        ]
+        counts = []
+        for stage, folder, split, kind, schema in listing:
+            path = self.path(folder)
+            if not fs.exists(self.spark, path):
+                continue
+            data = read_csv(self.spark, path, schema) if kind == "csv" else self.spark.read.parquet(path)
+            counts.append(
+                data.agg(F.count(F.lit(1)).alias("rows")).select(
+                    F.lit(stage).alias("stage"),
+                    F.lit(folder).alias("folder"),
+                    F.lit(split).cast("string").alias("split"),
+                    "rows",
+                    F.lit(fs.is_complete(self.spark, path)).alias("complete"),
+                )
+            )
+        out = counts[0]
+        for c in counts[1:]:
+            out = out.unionByName(c)
+        return out
+
     def run_all(self, passengers: DataFrame, base: T.StructType = PASSENGERS_SCHEMA) -> DataFrame:
         self.prepare(passengers)
         self.features(base)

@@ -94,3 +94,17 @@ def test_current_table_merge_is_idempotent_and_order_free(spark, sf0001, scratch
     expected = sorted(map(str, current_manifest(passengers).collect()))
     assert sorted(map(str, a.read().collect())) == expected
     assert sorted(map(str, b.read().collect())) == expected
+
+
+def test_stage_outputs_account_for_every_row(spark, sf0001):
+    from featureline.plans import jobs
+
+    out = {r.folder: r for r in jobs.stage_outputs(spark, sf0001).collect()}
+    assert all(r.complete for r in out.values())
+    valid = fp.prepare(tables.passengers(spark, sf0001)).rows.count()
+    assert out[PREPARED_TRAIN].rows + out[PREPARED_TEST].rows == valid
+    assert out[FEATURES_TRAIN].rows == out[PREPARED_TRAIN].rows
+    assert out[FEATURES_TEST].rows == out[PREPARED_TEST].rows
+    assert out[COEFFICIENTS].rows == 4
+    rejected = tables.passengers(spark, sf0001).count() - valid
+    assert out["prepare_rejected"].rows == rejected
