@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,19 +86,27 @@ def fit_vocabulary(df: DataFrame, column: str, *, max_local: int = 10_000) -> Vo
 
 
 def rank_counts(counts: DataFrame, column: str, *, max_local: int = 10_000) -> Vocabulary:
-    """Rank (value, rows) pairs, one per distinct non-NULL value, into a vocabulary."""
+    """Rank (value, rows) pairs, one per distinct non-NULL value, into a vocabulary.
+
+    The counts are persisted while the size check and the ranking both read
+    them, so the aggregation behind them runs once.
+    """
     spark = counts.sparkSession
-    # An unordered limit reads partitions until it has max_local + 1 rows, so at most that
-    # many reach the driver; only a vocabulary within the limit is then sorted there.
-    head = counts.limit(max_local + 1).collect()
-    if len(head) <= max_local:
-        ordered = tuple(sorted(((r[column], int(r["rows"])) for r in head), key=lambda t: (-t[1], t[0])))
-        rows = [(v, c, float(i)) for i, (v, c) in enumerate(ordered)]
-        table = spark.createDataFrame(rows, _schema(column))
-        return Vocabulary(column, table, len(ordered), ordered)
-    ranked, total = preceding(counts.select(column, "rows"), [F.col("rows").desc(), F.col(column).asc()])
-    table = ranked.select(column, F.col("rows").cast("bigint"), F.col("preceding").cast("double").alias("idx"))
-    return Vocabulary(column, table, int(total), None)
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # An unordered limit reads partitions until it has max_local + 1 rows, so at most that
+        # many reach the driver; only a vocabulary within the limit is then sorted there.
+        head = counts.limit(max_local + 1).collect()
+        if len(head) <= max_local:
+            ordered = tuple(sorted(((r[column], int(r["rows"])) for r in head), key=lambda t: (-t[1], t[0])))
+            rows = [(v, c, float(i)) for i, (v, c) in enumerate(ordered)]
+            table = spark.createDataFrame(rows, _schema(column))
+            return Vocabulary(column, table, len(ordered), ordered)
+        ranked, total = preceding(counts.select(column, "rows"), [F.col("rows").desc(), F.col(column).asc()])
+        table = ranked.select(column, F.col("rows").cast("bigint"), F.col("preceding").cast("double").alias("idx"))
+        return Vocabulary(column, table, int(total), None)
+    finally:
+        counts.unpersist()
 
 
 def vocabulary_table(df: DataFrame, column: str, *, max_local: int = 10_000) -> DataFrame:
