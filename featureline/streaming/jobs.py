@@ -19,9 +19,9 @@ checkpoint folder, and writes through a sink that survives restarts:
   whose updated rows are appended to a log; counts only grow, so the latest
   count of a value is its largest;
 * ``stream_outcome_evaluation``: scores and outcome reports merged per
-  passenger in ``applyInPandasWithState`` (latest report by ``reported_at``);
-  each change to a passenger emits the contribution it removes and the one
-  it adds, into a Parquet file sink; the metrics sum those changes.
+  passenger in a streaming aggregation (latest report by ``reported_at``);
+  each micro-batch appends the passengers whose state changed, and the
+  metrics are read from the latest state of every passenger.
 
 Each job runs with ``availableNow`` (process what has arrived, then stop) and
 returns its final table read back in batch.
@@ -178,74 +178,22 @@ def stream_sex_vocabulary(
 
 # Evaluation as outcomes arrive ---------------------------------------------------------
 
-_CONTRIBUTIONS = "probability double, outcome int, weight int"
-_PASSENGER_STATE = "probability double, has_score boolean, reported_at timestamp, outcome int"
-
-
-def passenger_reviser():
-    """The per-passenger state function for ``applyInPandasWithState``.
-
-    It folds a passenger's new score and report rows into its state and emits
-    the change it makes: the old (probability, outcome) with weight -1 and the
-    new one with weight +1, when they differ, so the evaluation is the sum of
-    all emitted weights.  Built as a closure so that it travels to the
-    executors by value, without importing this package there.
-    """
-
-    def countable(probability, has_score, outcome) -> bool:
-        return bool(has_score) and probability is not None and outcome in (0, 1)
-
-    def revise(key, batches, state):
-        import pandas as pd
-
-        if state.exists:
-            probability, has_score, reported_at, outcome = state.get
-        else:
-            probability, has_score, reported_at, outcome = None, False, None, None
-        before = (probability, outcome) if countable(probability, has_score, outcome) else None
-        for rows in batches:
-            scored = rows[rows["is_score"]]
-            if len(scored):
-                has_score = True
-                values = scored["probability"].dropna()
-                if len(values):
-                    probability = float(values.max())
-            reports = rows[~rows["is_score"]].sort_values("reported_at")
-            if len(reports):
-                last = reports.iloc[-1]
-                when = last["reported_at"].to_pydatetime()
-                if reported_at is None or when > reported_at:
-                    reported_at = when
-                    outcome = None if pd.isna(last["outcome"]) else int(last["outcome"])
-        state.update((probability, has_score, reported_at, outcome))
-        after = (probability, outcome) if countable(probability, has_score, outcome) else None
-        out = []
-        if before != after:
-            if before is not None:
-                out.append((before[0], before[1], -1))
-            if after is not None:
-                out.append((after[0], after[1], 1))
-        yield pd.DataFrame(out, columns=["probability", "outcome", "weight"])
-
-    return revise
-
 
 def stream_outcome_evaluation(
     spark: SparkSession, folder: str, output: str | None = None, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Confusion counts, accuracy and ROC AUC, revised as scores and outcome reports arrive.
 
-    Scores and reports meet per passenger in ``applyInPandasWithState``: the
-    state holds the passenger's score and latest report, and every change to
-    it emits a -1 for the old contribution and a +1 for the new one.  The
-    changes go to a Parquet file sink, whose commit log keeps each micro-batch
-    exactly once across restarts; the metrics are a weighted report over the
-    summed changes, so a revised outcome moves one passenger between cells
-    without rereading the others.
+    Scores and reports meet per passenger in a streaming aggregation whose
+    state holds the passenger's score and latest report (by ``reported_at``).
+    Each micro-batch appends only the passengers whose state changed to a
+    log, so its cost follows the batch; the metrics are read from the latest
+    logged state of every passenger, so a revised outcome replaces the
+    earlier one.
     """
     out = _output(spark, "stream-evaluation", output)
     model = stored_model.fitted_once(spark, tables.passengers(spark, folder), f"{out}/model", SPEC)
-    # Repeated deliveries of a request are copies; the passenger state absorbs them.
+    # Repeated deliveries of a request are copies; the per-passenger aggregation absorbs them.
     scores = scored_request_stream(
         spark, folder, model, max_files_per_trigger=max_files_per_trigger, deduplicate=False
     ).select(
@@ -262,16 +210,26 @@ def stream_outcome_evaluation(
         F.col("Survived").alias("outcome"),
         F.lit(False).alias("is_score"),
     )
-    changes = scores.unionByName(reports).groupBy("PassengerId").applyInPandasWithState(
-        passenger_reviser(), _CONTRIBUTIONS, _PASSENGER_STATE, "append", "NoTimeout"
+    per_passenger = scores.unionByName(reports).groupBy("PassengerId").agg(
+        F.max(F.when(F.col("is_score"), F.col("probability"))).alias("probability"),
+        F.max_by("outcome", F.when(~F.col("is_score"), F.col("reported_at"))).alias("outcome"),
+        F.max(F.when(~F.col("is_score"), F.col("reported_at"))).alias("reported_at"),
+        F.max(F.col("is_score").cast("int")).alias("has_score"),
     )
-    writer = changes.writeStream.format("parquet").option("path", f"{out}/changes").outputMode("append")
-    _run(writer, f"{out}/_checkpoints/evaluation")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/state")
+
+    _run(per_passenger.writeStream.outputMode("update").foreachBatch(append), f"{out}/_checkpoints/evaluation")
     return evaluation_report(spark, out)
 
 
 def evaluation_report(spark: SparkSession, out: str) -> DataFrame:
-    """Metrics over the summed contribution changes committed so far."""
-    changes = spark.read.parquet(f"{out.rstrip('/')}/changes")
-    cells = changes.groupBy("probability", "outcome").agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
-    return binary_report(cells, "outcome", "probability", SPEC.threshold, weight="weight")
+    """Metrics over the latest logged state of every passenger with a score."""
+    log = spark.read.parquet(f"{out.rstrip('/')}/state")
+    latest = log.groupBy("PassengerId").agg(
+        F.max_by(F.struct("probability", "outcome", "has_score"), "batch_id").alias("s")
+    )
+    state = latest.select("s.probability", "s.outcome", "s.has_score")
+    scored = state.where((F.col("has_score") == 1) & F.col("probability").isNotNull())
+    return binary_report(scored, "outcome", "probability", SPEC.threshold)
