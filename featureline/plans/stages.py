@@ -6,9 +6,9 @@
     model     features   -> model_coefficients
 
 Each stage writes once, partitioned by split, into a private attempt folder
-under ``<output>/_attempts``; when the write has committed, each split's
-folder is marked complete and moved to its final name.  A stage is complete
-when all its final folders exist with their ``_SUCCESS`` markers.
+under ``<output>/_attempts``; when the write has committed, each folder is
+moved to its final name and then marked with ``_STAGE_COMPLETE``.  A stage is
+complete when all its final folders carry the marker.
 
 The prepare stage fits the category vocabulary and each split's age mean in
 one pass and stores the means beside its folders; the feature stage applies
@@ -44,6 +44,8 @@ PREPARE_MEANS = "prepare_age_means"
 FEATURES_TRAIN = "data_transformed.csv"
 FEATURES_TEST = "data_transformed_test.csv"
 COEFFICIENTS = "model_coefficients"
+# Marker of a published stage folder.
+STAGE_MARKER = "_STAGE_COMPLETE"
 
 def prepared_schema(spec: ModelSpec = MANIFEST, base: T.StructType = PASSENGERS_SCHEMA) -> T.StructType:
     return T.StructType(list(base.fields) + [T.StructField(spec.category_indexed, T.DoubleType(), True)])
@@ -92,8 +94,11 @@ class StagedRun:
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
+    def _is_published(self, name: str) -> bool:
+        return fs.exists(self.spark, f"{self.path(name)}/{STAGE_MARKER}")
+
     def _complete(self, finals: list[str]) -> bool:
-        return all(fs.exists(self.spark, self.path(f)) and fs.is_complete(self.spark, self.path(f)) for f in finals)
+        return all(self._is_published(f) for f in finals)
 
     def _run(self, stage: str, finals: list[str], produce: Callable[[str], dict[str, str]]) -> None:
         present = [f for f in finals if fs.exists(self.spark, self.path(f))]
@@ -109,9 +114,10 @@ class StagedRun:
         for final, folder in written.items():
             if not fs.exists(self.spark, folder):
                 fs.mkdirs(self.spark, folder)
-            if not fs.is_complete(self.spark, folder):
-                fs.touch(self.spark, folder.rstrip("/") + "/_SUCCESS")
             fs.rename(self.spark, folder, self.path(final))
+            # Written after the move: a move interrupted half way (a copy on object stores)
+            # never carries the marker.
+            fs.touch(self.spark, f"{self.path(final)}/{STAGE_MARKER}")
         self._redo_rest = True
         self.reports.append(StageReport(stage, "written"))
 
@@ -226,7 +232,7 @@ class StagedRun:
                     F.lit(folder).alias("folder"),
                     F.lit(split).cast("string").alias("split"),
                     "rows",
-                    F.lit(fs.is_complete(self.spark, path)).alias("complete"),
+                    F.lit(self._is_published(folder)).alias("complete"),
                 )
             )
         out = counts[0]

@@ -16,6 +16,7 @@ from featureline.plans.stages import (
     FEATURES_TRAIN,
     PREPARED_TEST,
     PREPARED_TRAIN,
+    STAGE_MARKER,
     StagedRun,
     feature_columns,
 )
@@ -33,7 +34,7 @@ def test_staged_run_writes_header_folders_and_matches_in_memory_fit(spark, sf000
     out = os.path.join(scratch, "run")
     staged = _estimates(StagedRun(spark, out).run_all(passengers))
     for name in (PREPARED_TRAIN, PREPARED_TEST, FEATURES_TRAIN, FEATURES_TEST, COEFFICIENTS):
-        assert os.path.exists(os.path.join(out, name, "_SUCCESS")), name
+        assert os.path.exists(os.path.join(out, name, STAGE_MARKER)), name
     part = next(n for n in os.listdir(os.path.join(out, FEATURES_TRAIN)) if n.endswith(".csv"))
     with open(os.path.join(out, FEATURES_TRAIN, part), encoding="utf-8") as fh:
         assert fh.readline().strip() == ",".join(feature_columns(MANIFEST))
@@ -58,7 +59,7 @@ def test_resume_reuses_complete_stages_and_redoes_partial_ones(spark, sf0001, sc
     fresh = _estimates(StagedRun(spark, os.path.join(scratch, "fresh")).run_all(passengers))
     out = os.path.join(scratch, "stopped")
     StagedRun(spark, out).prepare(passengers)
-    prepared_mtime = os.path.getmtime(os.path.join(out, PREPARED_TRAIN, "_SUCCESS"))
+    prepared_mtime = os.path.getmtime(os.path.join(out, PREPARED_TRAIN, STAGE_MARKER))
     # A half-written feature folder: part files from another run, no commit marker.
     feats, _ = fp.add_features(fp.prepare(passengers).rows)
     (
@@ -70,7 +71,7 @@ def test_resume_reuses_complete_stages_and_redoes_partial_ones(spark, sf0001, sc
     assert resumed.keys() == fresh.keys()
     for k in fresh:
         assert resumed[k] == pytest.approx(fresh[k], rel=1e-9)
-    assert os.path.getmtime(os.path.join(out, PREPARED_TRAIN, "_SUCCESS")) == prepared_mtime
+    assert os.path.getmtime(os.path.join(out, PREPARED_TRAIN, STAGE_MARKER)) == prepared_mtime
     fresh_rows = StagedRun(spark, os.path.join(scratch, "fresh")).feature_rows().count()
     assert StagedRun(spark, out).feature_rows().count() == fresh_rows
     again = StagedRun(spark, out, resume=True)
