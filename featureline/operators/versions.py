@@ -43,12 +43,12 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
     """Collapse repeated deliveries that share ``key`` into one row.
 
-    For tables whose rows sharing a key are copies: each column is reduced on
-    its own, which keeps numeric columns in a hash aggregate and lets a
-    caller's column selection reach the scan.
+    For tables whose rows sharing a key are copies: the distinct rows are then
+    one per key.  Grouping on every column keeps string columns as hash keys
+    (no sort-based aggregate) and lets a caller's column selection reach the
+    scan.
     """
-    others = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
+    return df.distinct()
 
 
 def changed_versions(
