@@ -79,10 +79,17 @@ def _close(a, b, rel: float) -> bool:
     return False
 
 
+def _local_to_utc(v):
+    # PySpark returns timestamps as naive datetimes in the process's local time zone.
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def assert_same_rows(spark_df: DataFrame, expected: Rows, *, rel: float = 1e-9) -> None:
     """Same columns (in order) and the same rows as a multiset."""
     assert list(spark_df.columns) == list(expected.columns), (spark_df.columns, expected.columns)
-    a = sorted(_rows(tuple(r) for r in spark_df.collect()), key=_key)
+    a = sorted(_rows(tuple(_local_to_utc(x) for x in r) for r in spark_df.collect()), key=_key)
     b = sorted(_rows(expected.rows), key=_key)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
