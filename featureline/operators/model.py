@@ -125,6 +125,47 @@ def fit_logistic(
     )
 
 
+def newton_by_group(features: Sequence[str], label: str, group: str, *, weight: str = WEIGHT, max_iter: int = 50):
+    """A per-group maximum-likelihood logistic fit for ``applyInPandas`` on weighted cells.
+
+    Each group's cells are few (bands x categories x labels), so a Newton
+    solve in numpy per group is small.  Returns one row per term.  Built as a
+    closure so that it travels to the executors by value.
+    """
+    names = list(features)
+
+    def fit(cells):
+        import numpy as np
+        import pandas as pd
+
+        x = np.column_stack([np.ones(len(cells))] + [cells[c].to_numpy(dtype=float) for c in names])
+        y = cells[label].to_numpy(dtype=float)
+        w = cells[weight].to_numpy(dtype=float)
+        b = np.zeros(x.shape[1])
+        converged = False
+        for _ in range(max_iter):
+            p = 1.0 / (1.0 + np.exp(-(x @ b)))
+            hessian = (x * (w * p * (1.0 - p))[:, None]).T @ x
+            try:
+                step = np.linalg.solve(hessian, x.T @ (w * (y - p)))
+            except np.linalg.LinAlgError:
+                break
+            b = b + step
+            if np.max(np.abs(step)) < 1e-10:
+                converged = True
+                break
+        return pd.DataFrame(
+            {
+                group: cells[group].iloc[0],
+                "term": ["intercept", *names],
+                "estimate": b if converged else np.full(len(b), np.nan),
+                "rows": int(w.sum()),
+            }
+        )
+
+    return fit
+
+
 def log_loss_summary(cells: DataFrame, fit: LogisticFit, label: str, *, weight: str = WEIGHT) -> DataFrame:
     """One row: rows, positives and mean log-loss of the fit over the weighted cells."""
     p = fit.probability()

@@ -19,7 +19,7 @@ from featureline.functions.columns import band, spec_split
 from featureline.operators import sketches
 from featureline.operators.evaluate import binary_report, binned_auc
 from featureline.operators.impute import fit_means, impute_by_group
-from featureline.operators.model import feature_cells, log_loss_summary, objective_trace
+from featureline.operators.model import feature_cells, log_loss_summary, newton_by_group, objective_trace
 from featureline.operators.validate import rejected_rows, rejections_by_file
 from featureline.operators.versions import changed_versions, count_copies, latest_per_key, one_per_key
 from featureline.operators.vocabulary import fit_vocabulary
@@ -277,6 +277,21 @@ def stage_outputs(spark: SparkSession, folder: str, output: str | None = None) -
     return run.outputs()
 
 
+def coefficients_by_load_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The survival model fitted separately on each month of loads, to see whether it drifts.
+
+    Index, split and age means are fitted once on all valid rows; each month's
+    valid train rows are reduced to weighted cells, and every month is solved
+    on its own (one group per month).  A month whose fit has no finite optimum
+    gets NaN estimates.
+    """
+    prepared = fp.prepare(tables.passengers(spark, folder), SPEC)
+    train = fp.split_features(prepared, "train", SPEC).withColumn("month", F.date_format("loaded_at", "yyyy-MM"))
+    cells = feature_cells(train.where(fp.complete_rows(train, SPEC)), ["month", *SPEC.features], SPEC.label)
+    fit = newton_by_group(SPEC.features, SPEC.label, "month")
+    return cells.groupBy("month").applyInPandas(fit, "month string, term string, estimate double, rows bigint")
+
+
 def run_resumable(spark: SparkSession, passengers: DataFrame, output: str) -> DataFrame:
     """Rerun the staged job into ``output``, reusing complete stages and redoing the rest."""
     run = StagedRun(spark, output, SPEC, resume=True)

@@ -128,3 +128,17 @@ def test_holdout_calibration_bands_cover_the_scored_rows(spark, sf0001):
         assert 0 <= b.band <= 9
         assert b.band / 10 <= b.mean_probability <= (b.band + 1) / 10
         assert 0.0 <= b.observed_rate <= 1.0
+
+
+def test_monthly_fits_match_mllib_on_each_month(spark, sf001):
+    got = {}
+    for r in jobs.coefficients_by_load_month(spark, sf001).collect():
+        got.setdefault(r.month, {})[r.term] = r.estimate
+    assert got
+    prepared = fp.prepare(tables.passengers(spark, sf001), MANIFEST)
+    train = fp.split_features(prepared, "train", MANIFEST).withColumn("month", F.date_format("loaded_at", "yyyy-MM"))
+    for month, terms in got.items():
+        cells = freeze(feature_cells(train.where(F.col("month") == month), MANIFEST.features, MANIFEST.label))
+        fit = fit_logistic(cells, MANIFEST.features, MANIFEST.label)
+        for term, value in fit.estimates():
+            assert terms[term] == pytest.approx(value, rel=1e-4, abs=1e-6), (month, term)
