@@ -109,3 +109,16 @@ def test_stage_outputs_account_for_every_row(spark, sf0001):
     assert out[COEFFICIENTS].rows == 4
     rejected = tables.passengers(spark, sf0001).count() - valid
     assert out["prepare_rejected"].rows == rejected
+
+
+def test_current_table_ignores_an_uncommitted_snapshot(spark, sf0001, scratch):
+    passengers = tables.passengers(spark, sf0001)
+    table = CurrentTable(spark, os.path.join(scratch, "current"))
+    table.merge(passengers)
+    before = sorted(map(str, table.read().collect()))
+    # A newer snapshot folder left by a stopped merge: parts written, no commit marker.
+    passengers.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        os.path.join(scratch, "current", "v00000009-stopped")
+    )
+    assert table.latest_snapshot().startswith("v00000000-")
+    assert sorted(map(str, table.read().collect())) == before
