@@ -43,3 +43,11 @@ def test_reductions_aggregate_partially_before_the_shuffle(spark, sf001):
         plan = _plan(job(spark, sf001))
         assert plan.count("HashAggregate") >= 2, job.__name__
         assert "Window" not in plan
+
+
+def test_version_pairs_use_no_window(spark, sf001):
+    # Pairs come from positions in a range-partitioned order and an equi-join on them,
+    # so no window gathers one passenger's versions in a single task.
+    plan = _plan(jobs.redelivery_report(spark, sf001))
+    assert "Window" not in plan
+    assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
