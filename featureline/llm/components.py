@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureline.llm.corpus import stored
+
 
 def _with_least(links: DataFrame) -> DataFrame:
     """Every link (a, b) with the least node next to a."""
@@ -21,7 +23,7 @@ def connected(links: DataFrame) -> DataFrame:
     over tasks: its least neighbour comes from a pre-aggregated minimum.
     """
     def marked(edges: DataFrame) -> tuple[DataFrame, tuple]:
-        kept = edges.distinct().checkpoint()
+        kept = stored(edges.distinct())
         return kept, tuple(kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     edges, mark = marked(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureline.session import run_folder
+
 CHUNK_BYTES = 16 << 20
 
 
@@ -24,3 +26,10 @@ def chunked(docs: DataFrame, id_column: str, text_column: str, chunk_bytes: int
     total = named.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
     count = max(1, math.ceil(total / chunk_bytes))
     return named.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("chunk"), "doc_id", "text")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write the table to the shared folder and read it back, which cuts its lineage."""
+    path = run_folder(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

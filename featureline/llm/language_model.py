@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureline.llm.corpus import chunked
+from featureline.llm.corpus import chunked, stored
 from featureline.llm.words import Words, blocks, encoded, signed
 
 END = b"\n"  # never part of a word
@@ -135,7 +135,7 @@ def _summed(order: int):
     return add
 
 
-def score_texts(docs: DataFrame, train, id_column: str = "doc_id", text_column: str = "text", order: int = 5, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, train, id_column: str = "doc_id", text_column: str = "text", order: int = 6, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Score every text with a model of the texts for which ``train`` holds.
 
     ``train`` is a condition on ``doc_id``.  Returns per row: doc_id, train,
@@ -150,14 +150,14 @@ def score_texts(docs: DataFrame, train, id_column: str = "doc_id", text_column:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     rows = chunked(docs, id_column, text_column, chunk_bytes).withColumn("train", F.coalesce(train, F.lit(False)))
     asked = "chunk int, key long, n long"
-    grams = rows.groupBy("chunk").applyInPandas(_asked(order, words=False), asked).checkpoint()
-    totals = grams.groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    grams = stored(rows.groupBy("chunk").applyInPandas(_asked(order, words=False), asked))
+    totals = stored(grams.groupBy("key").agg(F.sum("n").alias("n")))
     gram_answers = grams.join(_probabilities(totals, order), "key").select("chunk", "key", "value", F.lit(False).alias("word"))
 
     words = rows.groupBy("chunk").applyInPandas(_asked(order, words=True), asked)
-    words = words.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).withColumn(
+    words = stored(words.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).withColumn(
         "first", F.row_number().over(Window.partitionBy("key").orderBy("chunk")) == 1
-    ).checkpoint()
+    ))
     word_answers = words.where("total > 0").select("chunk", "key", F.col("total").cast("double").alias("value"), F.lit(True).alias("word"))
     # the end mark is a token too, seen once in every training text
     ends = rows.agg(F.count_if("train").alias("ends")).first()["ends"]

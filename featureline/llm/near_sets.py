@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureline.llm.components import connected
-from featureline.llm.corpus import chunked
+from featureline.llm.corpus import chunked, stored
 from featureline.llm.words import U, Words, blocks, encoded, mixed, signed, windows
 
 RANKED_SHARE = 0.3  # share of the shingles whose frequency is counted
@@ -157,20 +157,20 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     rows = chunked(docs, id_column, text_column, chunk_bytes)
     signed_sets = rows.mapInPandas(_signatures(length), "chunk int, doc_id long, size int, high long, low long")
     same = Window.partitionBy("size", "high", "low")
-    sets = signed_sets.withColumn("first", F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.min("doc_id").over(same))).checkpoint()
+    sets = stored(signed_sets.withColumn("first", F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.min("doc_id").over(same))))
     distinct = sets.where("size > 0 and doc_id = first").select("chunk", "doc_id").distinct()
 
     by_chunk = rows.groupBy("chunk")
     counts = by_chunk.cogroup(distinct.groupBy("chunk")).applyInPandas(_frequencies(length), "chunk int, token long, n int")
     repeated = counts.withColumn("n", F.sum("n").over(Window.partitionBy("token")).cast("int")).where("n > 1")
     answers = repeated.select("chunk", "token", "n").unionAll(distinct.select("chunk", "doc_id", F.lit(0)))
-    entries = by_chunk.cogroup(answers.groupBy("chunk")).applyInPandas(
+    entries = stored(by_chunk.cogroup(answers.groupBy("chunk")).applyInPandas(
         _prefixes(length, percent), "token long, doc_id long, size int, place int"
-    ).checkpoint()
+    ))
 
-    entries = entries.join(entries.groupBy("token").count().where("count > 1").select("token"), "token").checkpoint()
+    entries = stored(entries.join(entries.groupBy("token").count().where("count > 1").select("token"), "token"))
     members = entries.select("doc_id").distinct()
-    texts = rows.join(members, "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]).checkpoint()
+    texts = stored(rows.join(members, "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]))
     tested, groups = None, None
     for turn in range(STAR_ROUNDS + 1):
         grouped = entries.withColumn("grp", F.col("doc_id")) if groups is None else entries.join(
@@ -186,7 +186,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
         )
         results = with_texts.select("a", "b", "text_a", "text_b").mapInPandas(_compared(length), "a long, b long, shared int, joint int")
-        tested = (results if tested is None else tested.unionAll(results)).checkpoint()
+        tested = stored((results if tested is None else tested.unionAll(results)))
         groups = connected(tested.where(F.col("shared") * 100 >= F.col("joint") * percent).select("a", "b"))
     copies = sets.where("first <> doc_id").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     twice = sets.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a <> b").select("a", "b")
