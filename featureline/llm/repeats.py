@@ -79,7 +79,9 @@ def _suspected(length: int):
             wanted = passages.inside.copy()
             wanted[wanted] = cells.get_indexer(passages.cells[wanted]) >= 0
             found.append(pd.DataFrame({"high": passages.high[wanted], "low": passages.low[wanted], "first_doc": ids[owner[wanted]]}))
-        out = pd.concat(found).sort_values("first_doc", kind="stable").drop_duplicates(["high", "low"])
+        out = pd.concat(found).sort_values("first_doc", kind="stable")
+        out["twice"] = out.duplicated(["high", "low"], keep=False)
+        out = out.drop_duplicates(["high", "low"])
         out.insert(0, "chunk", rows["chunk"].iloc[0] if len(rows) else 0)
         return out
 
@@ -139,14 +141,15 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     cells = rows.groupBy("chunk").applyInPandas(_sketched(length), "chunk int, cell long, n int")
     repeated = cells.withColumn("n", F.sum("n").over(Window.partitionBy("cell"))).where("n > 1").select("chunk", "cell")
     suspects = rows.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInPandas(
-        _suspected(length), "chunk int, high long, low long, first_doc long"
+        _suspected(length), "chunk int, high long, low long, first_doc long, twice boolean"
     )
     return _answered(rows, suspects, length)
 
 
 def _answered(rows: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """Tell each chunk the first document of the windows that it shares or repeats."""
-    first = suspects.withColumn("first_doc", F.min("first_doc").over(Window.partitionBy("high", "low")))
+    """Tell each chunk the first document of the windows that it repeats or that start in earlier documents."""
+    first = suspects.withColumn("least", F.min("first_doc").over(Window.partitionBy("high", "low")))
+    first = first.where("twice or least < first_doc").select("chunk", "high", "low", F.col("least").alias("first_doc"))
     return rows.groupBy("chunk").cogroup(first.groupBy("chunk")).applyInPandas(
         _stripped(length), "doc_id long, n_words long, n_removed long, kept binary"
     )
