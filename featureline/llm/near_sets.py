@@ -8,12 +8,15 @@ prefixes), and only shingles that occur in several sets enter the index.
 Index lists are not multiplied out.  In each list one set is compared with all
 others; sets found similar to it inherit its group, so pairs within a group are
 never compared.  What remains is compared in full, skipping blocks of sets whose
-size or position in the list rules the similarity out, and pairs that the
-distances already computed to a common set rule out.
+size or position in the list rules the similarity out, and pairs that their
+summaries or the distances already computed to a common set rule out.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -25,6 +28,7 @@ from featureline.llm.words import U, Words, blocks, encoded, mixed, signed, wind
 
 RANKED_SHARE = 0.3  # share of the shingles whose frequency is counted
 STAR_ROUNDS = 3
+SUMMARY = [f"bits{i}" for i in range(8)]  # parity of the shingles that fall into each of 512 cells
 
 
 def shingle_sets(texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -95,8 +99,10 @@ def _prefixes(length: int, percent: int):
             order = np.lexsort((keys, count, ~ranked))[:first]
             entries = order[count[order] != 1]
             place = np.flatnonzero(count[order] != 1)
-            out.append(pd.DataFrame({"token": signed(keys[entries]), "doc_id": doc_id, "size": n, "place": place}))
-        return pd.concat(out) if out else pd.DataFrame({"token": [], "doc_id": [], "size": [], "place": []})
+            odd = np.bincount((keys & U(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1
+            bits = dict(zip(SUMMARY, np.packbits(odd).view(np.int64)))
+            out.append(pd.DataFrame({"token": signed(keys[entries]), "doc_id": doc_id, "size": n, "place": place, **bits}))
+        return pd.concat(out) if out else pd.DataFrame(columns=["token", "doc_id", "size", "place", *SUMMARY])
 
     return index
 
@@ -117,29 +123,53 @@ def _compared(length: int):
     return compare
 
 
-def _stars(entries: DataFrame, seed: int) -> DataFrame:
+def _needed(size, other, percent: int):
+    """Fewest shared shingles with which sets of these sizes reach the similarity."""
+    return F.ceil(percent * (size + other) / (100 + percent) - 1e-6)
+
+
+def _alike(left, right, percent: int):
+    """Whether the sizes and summaries of two sets leave the similarity possible."""
+    different = reduce(add, (F.bit_count(left(b).bitwiseXOR(right(b))) for b in SUMMARY))
+    needed = _needed(left("size"), right("size"), percent)
+    return (F.least(left("size"), right("size")) >= needed) & (different <= left("size") + right("size") - 2 * needed)
+
+
+def _middle(entries: DataFrame, turn: int) -> DataFrame:
+    """One set of each index list to compare the others with.
+
+    First the set with the largest share of shingles that others have too, as the
+    original of a group of edited copies has; later another one for each list.
+    """
+    order = F.struct(-F.col("common"), "doc_id") if turn == 0 else F.xxhash64(F.lit(turn), "token", "doc_id")
+    return entries.groupBy("token").agg(F.min_by(F.struct("doc_id", "grp", "size", *SUMMARY), order).alias("middle"))
+
+
+def _stars(entries: DataFrame, turn: int, percent: int) -> DataFrame:
     """In each index list, one set against the sets of other groups."""
-    middle = F.min_by(F.struct("doc_id", "grp"), F.xxhash64(F.lit(seed), "doc_id")).alias("middle")
-    stars = entries.join(entries.groupBy("token").agg(middle), "token").where("grp <> middle.grp")
+    stars = entries.join(_middle(entries, turn), "token").where(
+        (F.col("grp") != F.col("middle.grp")) & _alike(F.col, lambda c: F.col(f"middle.{c}"), percent)
+    )
     return stars.select(F.least("doc_id", "middle.doc_id").alias("a"), F.greatest("doc_id", "middle.doc_id").alias("b"))
 
 
-def _remaining(entries: DataFrame, tested: DataFrame, seed: int, percent: int) -> DataFrame:
+def _remaining(entries: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
     """In each index list, all pairs of different groups that sizes, positions and known distances leave possible."""
-    middle = F.min_by("doc_id", F.xxhash64(F.lit(seed), "doc_id")).alias("middle")
+    middle = _middle(entries, 0).select("token", F.col("middle.doc_id").alias("middle"))
     near = tested.select("a", "b", (1 - F.col("shared") / F.col("joint")).alias("distance"))
     near = near.unionAll(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
-    entries = entries.join(entries.groupBy("token").agg(middle), "token").join(
+    entries = entries.join(middle, "token").join(
         near.select(F.col("a").alias("middle"), F.col("b").alias("doc_id"), "distance"), ["middle", "doc_id"], "left"
     )
     step = F.floor(F.ln("size") / float(np.log(100 / percent)))
-    right = entries.select("token", step.alias("step"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "place", "grp", "distance")))
+    right = entries.select("token", step.alias("step"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "place", "grp", "distance", *SUMMARY)))
     left = entries.withColumn("step", F.explode(F.array(step, step + 1)))
-    needed = F.ceil(percent * (F.col("size") + F.col("size_b")) / (100 + percent) - 1e-6)
+    needed = _needed(F.col("size"), F.col("size_b"), percent)
     possible = (
         (F.col("grp") != F.col("grp_b"))
         & ((F.col("size") < F.col("size_b")) | (F.col("size") == F.col("size_b")) & (F.col("doc_id") < F.col("doc_id_b")))
         & (F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) >= needed)
+        & _alike(F.col, lambda c: F.col(f"{c}_b"), percent)
         & F.coalesce(F.abs(F.col("distance") - F.col("distance_b")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     )
     pairs = left.join(right, ["token", "step"]).where(possible)
@@ -165,11 +195,12 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     repeated = counts.withColumn("n", F.sum("n").over(Window.partitionBy("token")).cast("int")).where("n > 1")
     answers = repeated.select("chunk", "token", "n").unionAll(distinct.select("chunk", "doc_id", F.lit(0)))
     entries = stored(by_chunk.cogroup(answers.groupBy("chunk")).applyInPandas(
-        _prefixes(length, percent), "token long, doc_id long, size int, place int"
+        _prefixes(length, percent), ", ".join(["token long, doc_id long, size int, place int", *(f"{b} long" for b in SUMMARY)])
     ))
 
     entries = stored(entries.join(entries.groupBy("token").count().where("count > 1").select("token"), "token"))
-    members = entries.select("doc_id").distinct()
+    members = entries.groupBy("doc_id", "size").agg((F.count("*") / F.col("size")).alias("common"))
+    entries = stored(entries.join(members.select("doc_id", "common"), "doc_id"))
     texts = stored(rows.join(members, "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]))
     tested, groups = None, None
     for turn in range(STAR_ROUNDS + 1):
@@ -178,7 +209,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         ).withColumn("grp", F.coalesce("found", "doc_id")).drop("found")
         mixed_lists = grouped.groupBy("token").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
         open_lists = grouped.join(mixed_lists.select("token"), "token")
-        pairs = _stars(open_lists, turn) if turn < STAR_ROUNDS else _remaining(open_lists, tested, turn - 1, percent)
+        pairs = _stars(open_lists, turn, percent) if turn < STAR_ROUNDS else _remaining(open_lists, tested, percent)
         pairs = pairs.distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
