@@ -216,9 +216,10 @@ def decode(df: DataFrame, vocabulary_path: str, ids_column: str = "token_ids", o
     position = df.columns.index(ids_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _units(rank_file).vocabulary.tokens.__getitem__
+        tokens = _units(rank_file).vocabulary.tokens
+        table = np.array([tokens.get(i) for i in range(max(tokens) + 1)], dtype=object)
         for batch in batches:
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column(position).to_pylist()]
+            texts = [b"" if ids.values is None else b"".join(table[ids.values.to_numpy()].tolist()) for ids in batch.column(position)]
             yield _with_column(batch, out, pa.array(texts, pa.binary()))
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(out, T.BinaryType())]))

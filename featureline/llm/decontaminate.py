@@ -69,7 +69,7 @@ def _searched(items: list[tuple[int, str]], rate: float):
         for piece, places in found.items():
             machine.add_word(piece, places)
         machine.make_automaton()
-        for rows in batches:
+        for rows in batches if found else ():
             out = []
             for doc_id, raw in zip(rows["doc_id"], rows["text"]):
                 text = normal(raw)
