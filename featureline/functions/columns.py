@@ -18,12 +18,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_nan(c: str | Column) -> Column:
-    """True for NaN, False for numbers, NULL for NULL."""
-    c = col(c)
-    return F.when(c.isNotNull(), F.isnan(c))
-
-
 def split_of(key: str | Column, seed: int = 12345, threshold: int = 7000) -> Column:
     """'train' or 'test' from a seeded hash of the key.
 
@@ -77,7 +71,3 @@ def differs(a: Column, b: Column) -> Column:
 def reasons(checks: Iterable[tuple[str, Column]]) -> Column:
     """Array of the names of the checks whose condition holds, in the given order."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-
-
-def unix_micros(c: str | Column) -> Column:
-    return F.unix_micros(col(c))

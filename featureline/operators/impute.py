@@ -75,9 +75,7 @@ def apply_collected_means(
     """Like ``apply_means``, with the means as literals: no join, no second pass over the input."""
     mean = F.lit(None).cast("double")
     for group, value in fitted.items():
-        if group is None:
-            continue
-        mean = F.when(F.col(by) == F.lit(group), F.lit(value).cast("double")).otherwise(mean)
+        mean = F.when(F.col(by).eqNullSafe(F.lit(group)), F.lit(value).cast("double")).otherwise(mean)
     value = F.col(column).cast("double")
     return df.withColumn(out, F.when(missing_or_sentinel(value, sentinel), mean).otherwise(value))
 

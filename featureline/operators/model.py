@@ -88,11 +88,14 @@ def fit_logistic(
     max_iter: int = 100,
     tol: float = 1e-10,
     threshold: float = 0.5,
+    capped: bool = False,
 ) -> LogisticFit:
     """Unpenalised binary logistic regression with intercept on weighted rows.
 
     ``cells`` should be small and materialised (see ``freeze``); MLlib keeps
-    its own persisted copy of the rows while it iterates.
+    its own persisted copy of the rows while it iterates.  A fit that has not
+    converged after ``max_iter`` iterations is an error, unless ``capped`` asks
+    for the estimates reached by then.
     """
     cells = cells.select(
         *[F.col(c).cast("double").alias(c) for c in features],
@@ -115,6 +118,8 @@ def fit_logistic(
     )
     model = lr.fit(assembled)
     summary = model.summary
+    if summary.totalIterations >= max_iter and not capped:
+        raise RuntimeError(f"the fit did not converge within {max_iter} iterations")
     return LogisticFit(
         features=tuple(features),
         intercept=float(model.intercept),
@@ -125,11 +130,14 @@ def fit_logistic(
     )
 
 
-def newton_by_group(features: Sequence[str], label: str, group: str, *, weight: str = WEIGHT, max_iter: int = 50):
+def newton_by_group(features: Sequence[str], label: str, group: str, *, weight: str = WEIGHT):
     """A per-group maximum-likelihood logistic fit for ``applyInPandas`` on weighted cells.
 
     Each group's cells are few (bands x categories x labels), so a Newton
-    solve in numpy per group is small.  Returns one row per term.  Built as a
+    solve in numpy per group is small.  Steps are halved until they improve the
+    likelihood, so the solve always ends.  A feature that is constant within a
+    group gets coefficient 0; a group with one label only has no finite estimates
+    and gets NaN.  Returns one row per term.  Built as a
     closure so that it travels to the executors by value.
     """
     names = list(features)
@@ -142,23 +150,29 @@ def newton_by_group(features: Sequence[str], label: str, group: str, *, weight:
         y = cells[label].to_numpy(dtype=float)
         w = cells[weight].to_numpy(dtype=float)
         b = np.zeros(x.shape[1])
-        converged = False
-        for _ in range(max_iter):
-            p = 1.0 / (1.0 + np.exp(-(x @ b)))
-            hessian = (x * (w * p * (1.0 - p))[:, None]).T @ x
-            try:
-                step = np.linalg.solve(hessian, x.T @ (w * (y - p)))
-            except np.linalg.LinAlgError:
-                break
-            b = b + step
-            if np.max(np.abs(step)) < 1e-10:
-                converged = True
+        varies = np.append(True, np.ptp(x[:, 1:], axis=0) > 0)
+        v = x[:, varies]
+
+        def likelihood(c):
+            return -float(w @ np.logaddexp(0.0, np.where(y == 1.0, -(v @ c), v @ c)))
+
+        found, best = np.zeros(v.shape[1]), likelihood(np.zeros(v.shape[1]))
+        while np.ptp(y) > 0:
+            p = 1.0 / (1.0 + np.exp(-(v @ found)))
+            hessian = (v * (w * p * (1.0 - p))[:, None]).T @ v
+            step = np.linalg.lstsq(hessian, v.T @ (w * (y - p)), rcond=None)[0]
+            while np.max(np.abs(step)) >= 1e-10 and likelihood(found + step) < best:
+                step = step / 2
+            gain = likelihood(found + step) - best
+            found, best = found + step, best + gain
+            if np.max(np.abs(step)) < 1e-10 or gain <= 1e-15 * abs(best):
                 break
+        b[varies] = found if np.ptp(y) > 0 else np.nan
         return pd.DataFrame(
             {
                 group: cells[group].iloc[0],
                 "term": ["intercept", *names],
-                "estimate": b if converged else np.full(len(b), np.nan),
+                "estimate": b if np.ptp(y) > 0 else np.full(len(b), np.nan),
                 "rows": int(w.sum()),
             }
         )

@@ -107,8 +107,3 @@ def rank_counts(counts: DataFrame, column: str, *, max_local: int = 10_000) -> V
         return Vocabulary(column, table, int(total), None)
     finally:
         counts.unpersist()
-
-
-def vocabulary_table(df: DataFrame, column: str, *, max_local: int = 10_000) -> DataFrame:
-    """The vocabulary of ``column`` as rows (value, rows, idx)."""
-    return fit_vocabulary(df, column, max_local=max_local).table

@@ -192,6 +192,7 @@ def fit_on_cells(cells: DataFrame, spec: ModelSpec = MANIFEST, *, max_iter: int
         spec.features,
         spec.label,
         max_iter=max_iter or spec.max_iter,
+        capped=max_iter is not None,
         tol=spec.tol,
         threshold=spec.threshold,
     )

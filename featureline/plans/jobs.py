@@ -9,6 +9,7 @@ one is given, and return what they stored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from featureline.operators import sketches
 from featureline.operators.evaluate import binary_report, binned_auc
 from featureline.operators.impute import fit_means, impute_by_group
 from featureline.operators.model import feature_cells, log_loss_summary, newton_by_group, objective_trace
-from featureline.operators.validate import rejected_rows, rejections_by_file
+from featureline.operators.validate import rejected_rows, rejections_by_file, valid_rows
 from featureline.operators.versions import changed_versions, count_copies, latest_per_key, one_per_key
 from featureline.operators.vocabulary import fit_vocabulary
 from featureline.plans import features as fp
@@ -207,9 +208,11 @@ def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write rows the model jobs reject, with their reasons, to a quarantine table and return it."""
+    """Write valid rows unchanged to one table and rejected ones, with their reasons, to another; return the latter."""
     p = tables.passengers(spark, folder)
-    target = _output(spark, "validation", output) + "/rejected_rows"
+    base = _output(spark, "validation", output)
+    valid_rows(p, SPEC).write.mode("errorifexists").parquet(f"{base}/valid_rows")
+    target = f"{base}/rejected_rows"
     rejected_rows(p, SPEC).select("PassengerId", "source_file", "loaded_at", "reasons").write.mode(
         "errorifexists"
     ).parquet(target)
@@ -390,7 +393,6 @@ def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 # Requests and outcomes ----------------------------------------------------------
 
-REQUEST_COLUMNS = [c for c in MANIFEST_COLUMNS if c != "Survived"]
 
 
 def current_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -528,9 +530,13 @@ def current_manifest_upsert(spark: SparkSession, folder: str, output: str | None
 
 
 def merge_landed_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Parse landed files, quarantine bad lines, and upsert their passengers into the current manifest."""
+    """Parse landed files, quarantine bad lines, and upsert their passengers into the current manifest.
+
+    A rerun into the same ``output`` gives the same table: each run stores its
+    intake in a folder of its own, and ``landed.quarantined`` reads them as one.
+    """
     target = _output(spark, "merge-landed", output)
-    intake = landed.store_intake(tables.manifest_lines(spark, folder), f"{target}/intake")
+    intake = landed.store_intake(tables.manifest_lines(spark, folder), f"{target}/intake/run={uuid.uuid4().hex[:12]}")
     table = CurrentTable(spark, f"{target}/current_manifest")
     table.merge(tables.passengers(spark, folder).unionByName(intake.data(), allowMissingColumns=True))
     return table.read()

@@ -8,6 +8,7 @@ the job first starts and read back on every later start.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ def _from_trained(trained: fp.TrainedModel) -> ScoringModel:
 
 
 def save(spark: SparkSession, model: ScoringModel, path: str) -> None:
+    """Write the model; the state comes last, so a complete state means a complete model."""
     fit = model.fit
     row = (list(fit.features), fit.intercept, list(fit.coefficients), fit.threshold, model.train_mean, model.vocabulary.size)
     model.vocabulary.table.write.mode("errorifexists").parquet(f"{path}/vocabulary")
@@ -66,11 +68,17 @@ def load(spark: SparkSession, path: str, spec: ModelSpec = MANIFEST) -> ScoringM
 
 
 def fitted_once(spark: SparkSession, passengers: DataFrame, path: str, spec: ModelSpec = MANIFEST) -> ScoringModel:
-    """The model stored at ``path``; fitted on ``passengers`` and stored there if absent."""
-    if fs.is_complete(spark, f"{path}/state"):
-        return load(spark, path, spec)
+    """The model stored under ``path``; fitted on ``passengers`` and stored there if absent.
+
+    Each attempt to store it has its own folder, so one that a stop left half
+    written is passed over.
+    """
+    attempts = [f"{path}/{name}" for name in fs.list_names(spark, path)]
+    complete = [attempt for attempt in attempts if fs.is_complete(spark, f"{attempt}/state")]
+    if complete:
+        return load(spark, complete[0], spec)
     model = _from_trained(fp.train(passengers, spec))
-    save(spark, model, path)
+    save(spark, model, f"{path}/attempt-{uuid.uuid4().hex[:12]}")
     return model
 
 

@@ -4,18 +4,17 @@ Two sets of options are offered.  ``DEFAULT`` is Spark's plain CSV behaviour
 with a header, which is lossy: blanks are trimmed, empty strings come back as
 NULL, timestamps lose microseconds and inferred types change with the data.
 ``LOSSLESS`` keeps every value: NULL is written as ``\\N`` (so it differs from
-an empty string), quotes are escaped by doubling, blanks are kept,
+an empty string), text that starts with a backslash gets one more, quotes are escaped by doubling, blanks are kept,
 timestamps carry microseconds and an offset, and folders are read back with
 an explicit schema and multi-line records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.sources import fs
-
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 LOSSLESS_WRITE = {
@@ -65,9 +64,23 @@ def write_csv_default(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", "true").csv(path)
 
 
+def _each_text(df: DataFrame, change, skip: str | None = None) -> DataFrame:
+    """The table with ``change`` applied to its text columns."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != skip]
+    return df.withColumns({c: change(df[c]) for c in texts}) if texts else df
+
+
+def _escaped(text: Column) -> Column:
+    return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.startswith("\\"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, *, partition_by: str | None = None, max_records_per_file: int | None = None) -> None:
     """Comma-delimited parts, each with a header, written losslessly; fails if ``path`` exists."""
-    writer = df.write.mode("errorifexists").options(**LOSSLESS_WRITE)
+    writer = _each_text(df, _escaped, partition_by).write.mode("errorifexists").options(**LOSSLESS_WRITE)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
@@ -77,11 +90,4 @@ def write_csv(df: DataFrame, path: str, *, partition_by: str | None = None, max_
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back as one table with ``schema``."""
-    return spark.read.schema(schema).options(**LOSSLESS_READ).csv(path)
-
-
-def require_absent(spark: SparkSession, *paths: str) -> None:
-    """Raise before anything is written if any target folder already exists."""
-    for p in paths:
-        if fs.exists(spark, p):
-            raise FileExistsError(f"[PATH_ALREADY_EXISTS] output folder exists: {p}")
+    return _each_text(spark.read.schema(schema).options(**LOSSLESS_READ).csv(path), _unescaped)

@@ -124,6 +124,12 @@ def store_intake(lines: DataFrame, target: str) -> StoredIntake:
     return StoredIntake(lines.sparkSession, target)
 
 
+def quarantined(spark, path: str) -> DataFrame:
+    """Bad lines of all intakes stored in folders ``run=...`` under ``path``, each line once."""
+    bad = spark.read.parquet(path).where(F.col("kind") == "bad")
+    return bad.select("source_file", "line_no", "reason", "line").dropDuplicates(["source_file", "line_no"])
+
+
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank, header nor data: file, line number, reason and raw text."""
     return classify(lines).where(F.col("kind") == "bad").select("source_file", "line_no", "reason", "line")
