@@ -109,7 +109,8 @@ def learn_weights(pages: DataFrame, id_column: str = "page_id", html_column: str
     a small loss.  Without marked pages those bounds are the weights.
     """
     marked = pages.where(F.lower(html_column).rlike("<(article|main)[ >]"))
-    sample = marked.orderBy(F.xxhash64(id_column), id_column).limit(max_pages).select(F.col(html_column).alias("html"))
+    chosen = marked.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(max_pages)
+    sample = marked.join(F.broadcast(chosen), id_column, "left_semi").select(F.col(html_column).alias("html"))
 
     def count(batches):
         for rows in batches:
