@@ -20,6 +20,7 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -36,8 +37,7 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = regex.compile(PATTERN)
 #: Pieces never reach across these units, which repeat so often that each is encoded once.
 _UNITS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-_REMEMBERED = 250_000  # entries of each half of a cache
-_SHARED = 10  # bytes of a prefix that other pieces may share
+_REMEMBERED = 400_000  # entries of each half of a cache
 
 
 class _Recent(dict):
@@ -67,22 +67,44 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._fits = _Recent(self._fit)
-        self._prefixes = _Recent(lambda prefix: b"")
-
-    def _merged(self, data: bytes) -> list[bytes]:
-        """The bytes merged by lowest rank first; used on one or two tokens at a time."""
+        self._halves = _Recent(self._split)
+        self._matches = ahocorasick.Automaton()
+        for token in ranks:
+            self._matches.add_word(token.decode("latin-1"), token)
+        self._matches.make_automaton()
+
+    def _merged(self, data: bytes, fewest: int = 1) -> list[bytes]:
+        """The bytes merged by lowest rank first, until no pair is a token or ``fewest`` parts are left."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > fewest:
             rank, i = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == len(self.ranks):
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _split(self, token: bytes) -> list[bytes]:
+        """The two parts whose merge makes the token; a single byte has one."""
+        return self._merged(token, 2)
+
     def _fit(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether the second token can follow the first; an empty first one is the start."""
-        before, token = pair
-        return self._merged(before + token) == ([before, token] if before else [token])
+        """Whether the second token can follow the first; an empty first one is the start.
+
+        Undoes the merges of both, latest first.  They do not fit if the parts
+        that then touch would have merged before the merge just undone.
+        """
+        left, right = pair
+        if not left:
+            return self._merged(right) == [right]
+        ranks, limit = self.ranks, len(self.ranks)
+        while ranks.get(left + right, limit) >= limit:
+            if len(left) == len(right) == 1:
+                return True
+            if len(right) == 1 or len(left) > 1 and ranks[left] > ranks[right]:
+                limit, left = ranks[left], self._halves[left][-1]
+            else:  # of equal merges the left one comes first, so the touching parts win a tie
+                limit, right = ranks[right] + 1, self._halves[right][0]
+        return False
 
     def last_token(self, data: bytes, end: int, last: list[bytes]) -> bytes:
         """The token that ends the encoding of ``data[:end]``, given those of all shorter prefixes."""
@@ -94,19 +116,14 @@ class Vocabulary:
         raise ValueError("the vocabulary lacks a single byte")
 
     def encode(self, piece: bytes) -> list[int]:
-        """Ids of a piece; prefixes met in earlier pieces keep their last tokens."""
+        """Ids of a piece, from the last token of each of its prefixes."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        known, last = self._prefixes, [b""]
-        for end in range(1, len(piece) + 1):
-            shared = end <= _SHARED
-            token = known[piece[:end]] if shared else b""
-            if not token:
-                token = self.last_token(piece, end, last)
-                if shared:
-                    known[piece[:end]] = token
-            last.append(token)
+        fits, last = self._fits, [b""] * (len(piece) + 1)
+        for at, token in self._matches.iter(piece.decode("latin-1")):
+            if not last[at + 1] and fits[last[at + 1 - len(token)], token]:
+                last[at + 1] = token
         return [self.ranks[token] for token in _walked(last)]
 
 
