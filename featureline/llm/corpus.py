@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from featureline.session import run_folder
 
 CHUNK_BYTES = 16 << 20
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def chunked(docs: DataFrame, id_column: str, text_column: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -29,7 +30,15 @@ def chunked(docs: DataFrame, id_column: str, text_column: str, chunk_bytes: int
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write the table to the shared folder and read it back, which cuts its lineage."""
-    path = run_folder(df.sparkSession, "corpus")
-    df.write.parquet(path)
+    """Write the table to the shared folder and read it back, which cuts its lineage.
+
+    The shuffle files behind it are of no more use then, and Spark removes them.
+    """
+    conf, path = df.sparkSession.conf, run_folder(df.sparkSession, "corpus")
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,27 +5,45 @@ how rare they are; two lines whose word sets reach the similarity then share one
 of their first few (rarest) words, so only those enter the index.  Pairs must
 also agree in length, in the position of the shared word, and in a 64-bit
 summary of their words, before their sets are compared exactly.
+
+The index keeps 32-bit words and no text.  Only the lines of candidate pairs are
+read again, so the tables written on the way stay smaller than the documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureline.llm.corpus import stored
 
-CELL_BITS = 20  # size of the table of word frequencies
+CELL_BITS = 17  # word frequencies are kept for so many groups of words, a byte each
 GAPS = r"[\t-\r ]+"
+AT = ["doc_id", "line_no"]
+
+
+def _words(text: Column) -> Column:
+    """The words of a text, with empty ones where blanks touch; most lines hold no blanks but spaces."""
+    return F.when(text.rlike(r"[\t-\r]"), F.split(text, GAPS)).otherwise(F.split(text, " "))
+
+
+def _hashes(line: Column) -> Column:
+    """64-bit keys of the different words of a line."""
+    return F.array_distinct(F.transform(F.filter(_words(line), lambda w: w != ""), lambda w: F.xxhash64(w)))
 
 
-def _rarity(texts: DataFrame) -> DataFrame:
-    """One row holding a byte per cell: the binary logarithm of how often its words occur."""
-    words = texts.select(F.explode(F.split("text", GAPS)).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << CELL_BITS) - 1).alias("cell")).count()
-    cells = texts.sparkSession.range(1 << CELL_BITS).select(F.col("id").alias("cell")).join(counts, "cell", "left")
-    level = F.char(48 + F.coalesce(F.floor(2 * F.log2("count")), F.lit(0)))
-    ordered = F.array_sort(F.collect_list(F.struct("cell", level.alias("level"))))
-    return cells.agg(F.array_join(ordered["level"], "").cast("binary").alias("levels"))
+def _cell(word: Column) -> Column:
+    return word.bitwiseAND((1 << CELL_BITS) - 1).cast("int")
+
+
+def _rarity(texts: DataFrame) -> bytes:
+    """A character per cell, later in the alphabet the more often its words occur."""
+    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
+    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
+    levels = bytearray(b"!" * (1 << CELL_BITS))
+    for cell, level in counts.select("cell", F.floor(2 * F.log2("count"))).collect():
+        levels[cell] += level
+    return bytes(levels)
 
 
 def _needed(size, other, percent: int):
@@ -33,25 +51,28 @@ def _needed(size, other, percent: int):
     return F.ceil(percent * (size + other) / (100 + percent) - 1e-6)
 
 
-def _pairs(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
-    """Pairs of lines from the same index list that may be similar."""
-    names = ("at", "size", "place", "bits")
-    other = earlier.select("word", *(F.col(c).alias(f"{c}_e") for c in names))
+def _possible(percent: int) -> Column:
+    """Whether a line and an earlier one (``_e``) that share a word of the index may be similar."""
     needed = _needed(F.col("size"), F.col("size_e"), percent)
-    possible = (
-        (F.col("at_e") < F.col("at"))
+    return (
+        (F.struct("doc_id_e", "line_no_e") < F.struct(*AT))
         & (F.least("size", "size_e") >= needed)
         & (F.least(F.col("size") - F.col("place"), F.col("size_e") - F.col("place_e")) >= needed)
         & (F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_e"))) <= F.col("size") + F.col("size_e") - 2 * needed)
     )
-    return later.join(other, "word").where(possible).select("at", F.col("at_e").alias("earlier")).distinct()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Places of the lines whose pair reaches the similarity."""
-    wanted = pairs.join(sets.select("at", "words"), "at").join(sets.select(F.col("at").alias("earlier"), F.col("words").alias("others")), "earlier")
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Places of the lines whose pair reaches the similarity, found by comparing whole word sets."""
+    pairs = stored(pairs.select(*AT, "doc_id_e", "line_no_e").distinct())
+    places = pairs.select(*AT).unionAll(pairs.select("doc_id_e", "line_no_e")).distinct()
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    lines = texts.join(wanted, "doc_id").select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    sets = stored(lines.where(F.array_contains("wanted", F.col("line_no"))).select(*AT, _hashes(F.col("line")).alias("words")).distinct())
+    others = sets.select(F.col("doc_id").alias("doc_id_e"), F.col("line_no").alias("line_no_e"), F.col("words").alias("others"))
     shared = F.size(F.array_intersect("words", "others"))
-    return wanted.where(shared * (100 + percent) >= percent * (F.size("words") + F.size("others"))).select("at").distinct()
+    enough = shared * (100 + percent) >= percent * (F.size("words") + F.size("others"))
+    return stored(pairs.join(sets, AT).join(others, ["doc_id_e", "line_no_e"]).where(enough).select(*AT).distinct())
 
 
 def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
@@ -67,31 +88,33 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     if "n_lines_removed" in docs.columns:
         raise ValueError("the table already has a column n_lines_removed")
     texts = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text")).where("text is not null and doc_id is not null")
+    levels = F.lit(_rarity(texts))
+
+    # one row per different line: where it comes first, how many copies it has, and its rarest words
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.length("line") >= 2 * min_words - 1)
     key = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")]
-
-    first = lines.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.count("*").alias("copies"))
-    rarity = stored(_rarity(texts)).scalar()
-    word_set = F.array_distinct(F.filter(F.split("line", GAPS), lambda w: w != ""))
-    ranked = F.array_sort(F.transform("hashes", lambda h: F.struct(
-        F.substring(F.col("levels"), (h.bitwiseAND((1 << CELL_BITS) - 1) + 1).cast("int"), F.lit(1)).alias("level"), h.alias("word"))))
-    sets = first.select("at", "copies", *key, F.transform(word_set, lambda w: F.xxhash64(w)).alias("hashes")).where(F.size("hashes") >= min_words)
-    sets = stored(sets.withColumn("levels", rarity).select("at", "copies", "key", "key2", ranked["word"].alias("words")))
-
-    size = F.size("words")
-    bits = F.expr("aggregate(words, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
-    index = sets.select("at", size.alias("size"), bits.alias("bits"), F.posexplode(F.slice("words", 1, size - F.ceil(percent * size / 100 - 1e-6).cast("int") + 1)).alias("place", "word"))
-    shared = index.groupBy("word").agg(F.min(F.struct("at", "size", "place", "bits")).alias("e"), F.count("*").alias("n")).where("n > 1")
-    heads = stored(shared.select("word", "e.*"))
-    index = stored(index.join(heads.select("word"), "word", "left_semi"))
+    hashed = lines.select(*AT, *key, _hashes(F.col("line")).alias("hashes")).where(F.size("hashes") >= min_words)
+    # the level above 56 bits of the key: sorting the numbers sorts the words by rarity
+    level = lambda h: F.ascii(F.substring(levels, _cell(h) + 1, F.lit(1)).cast("string")).cast("long")
+    ranked = F.sort_array(F.transform("hashes", lambda h: F.shiftleft(level(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))))
+    size = F.size("hashes")
+    first_words = F.transform(F.slice(ranked, 1, size - F.ceil(percent * size / 100 - 1e-6).cast("int") + 1), lambda w: F.hash(w))
+    bits = F.expr("aggregate(hashes, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
+    hashed = hashed.select(F.struct(*AT).alias("at"), "key", "key2", F.struct(size.alias("size"), bits.alias("bits"), first_words.alias("words")).alias("line"))
+    first = stored(hashed.groupBy("key", "key2").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("line").alias("line")))
+
+    index = first.select("at.*", "line.size", "line.bits", F.posexplode("line.words").alias("place", "word"))
+    names = [*AT, "size", "place", "bits"]
     # most repeats match the first line of one of their lists; only the others meet whole lists
-    near = stored(_similar(_pairs(index, heads, percent), sets, percent))
-    rest = _pairs(index.join(near, "at", "left_anti"), index, percent)
-    near = near.unionAll(_similar(rest, sets, percent)).withColumn("near", F.lit(True))
-
-    dropped = sets.select("at", "copies", "key", "key2").join(near, "at", "left").where("near or copies > 1")
-    places = lines.select(F.struct("doc_id", "line_no").alias("place"), *key).join(dropped, ["key", "key2"]).where("near or place <> at")
-    gone = places.groupBy(F.col("place.doc_id").alias("_id")).agg(F.collect_set("place.line_no").alias("_gone"))
+    head = F.first(F.struct(*(F.col(c).alias(f"{c}_e") for c in names))).over(Window.partitionBy("word").orderBy(*AT))
+    near = _similar(index.select("*", head.alias("head")).select("*", "head.*").where(_possible(percent)), texts, percent)
+    earlier = index.select("word", *(F.col(c).alias(f"{c}_e") for c in names))
+    rest = index.join(near, AT, "left_anti").join(earlier, "word").where(_possible(percent))
+    near = near.unionAll(_similar(rest, texts, percent)).select(F.struct(*AT).alias("at"), F.lit(True).alias("near"))
+
+    dropped = first.select("at", "copies", "key", "key2").join(near, "at", "left").where("near or copies > 1")
+    places = lines.select(F.struct(*AT).alias("place"), *key).join(dropped, ["key", "key2"]).where("near or place <> at")
+    gone = stored(places.groupBy(F.col("place.doc_id").alias("_id")).agg(F.collect_set("place.line_no").alias("_gone")))
     joined = docs.join(gone, docs[id_column] == gone["_id"], "left")
     kept = F.array_join(F.filter(F.split(docs[text_column], "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     removed = F.when(docs[text_column].isNull(), 0).otherwise(F.coalesce(F.size("_gone"), F.lit(0)))
