@@ -29,7 +29,7 @@ def _words(text: Column) -> Column:
 
 def _hashes(line: Column) -> Column:
     """64-bit keys of the different words of a line."""
-    return F.array_distinct(F.transform(F.filter(_words(line), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.array_remove(F.transform(_words(line), lambda w: F.xxhash64(w)), F.xxhash64(F.lit(""))))
 
 
 def _cell(word: Column) -> Column:
@@ -38,7 +38,7 @@ def _cell(word: Column) -> Column:
 
 def _rarity(texts: DataFrame) -> bytes:
     """A character per cell, later in the alphabet the more often its words occur."""
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word"))
+    words = texts.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
     counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
     levels = bytearray(b"!" * (1 << CELL_BITS))
     for cell, level in counts.select("cell", F.floor(2 * F.log2("count"))).collect():
@@ -46,19 +46,20 @@ def _rarity(texts: DataFrame) -> bytes:
     return bytes(levels)
 
 
-def _needed(size, other, percent: int):
-    """Fewest shared words with which sets of these sizes reach the similarity."""
-    return F.ceil(percent * (size + other) / (100 + percent) - 1e-6)
-
-
 def _possible(percent: int) -> Column:
-    """Whether a line and an earlier one (``_e``) that share a word of the index may be similar."""
-    needed = _needed(F.col("size"), F.col("size_e"), percent)
+    """Whether a line and an earlier one (``_e``) that share a word of the index may be similar.
+
+    Similar sets share at least ``percent / (100 + percent)`` of their joined
+    sizes.  Words before the shared one are lost to that, which also rules out
+    lengths too far apart.
+    """
+    sizes = F.col("size") + F.col("size_e")
+    left = F.least(F.col("size") - F.col("place"), F.col("size_e") - F.col("place_e"))
+    different = F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_e")))
     return (
-        (F.struct("doc_id_e", "line_no_e") < F.struct(*AT))
-        & (F.least("size", "size_e") >= needed)
-        & (F.least(F.col("size") - F.col("place"), F.col("size_e") - F.col("place_e")) >= needed)
-        & (F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_e"))) <= F.col("size") + F.col("size_e") - 2 * needed)
+        (left * (100 + percent) >= sizes * percent)
+        & (different * (100 + percent) <= sizes * (100 - percent))
+        & (F.struct("doc_id_e", "line_no_e") < F.struct(*AT))
     )
 
 
@@ -93,7 +94,7 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     # one row per different line: where it comes first, how many copies it has, and its rarest words
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.length("line") >= 2 * min_words - 1)
     key = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")]
-    hashed = lines.select(*AT, *key, _hashes(F.col("line")).alias("hashes")).where(F.size("hashes") >= min_words)
+    hashed = lines.select(*AT, *key, _hashes(F.col("line")).alias("hashes"))
     # the level above 56 bits of the key: sorting the numbers sorts the words by rarity
     level = lambda h: F.ascii(F.substring(levels, _cell(h) + 1, F.lit(1)).cast("string")).cast("long")
     ranked = F.sort_array(F.transform("hashes", lambda h: F.shiftleft(level(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))))
@@ -101,7 +102,7 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     first_words = F.transform(F.slice(ranked, 1, size - F.ceil(percent * size / 100 - 1e-6).cast("int") + 1), lambda w: F.hash(w))
     bits = F.expr("aggregate(hashes, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
     hashed = hashed.select(F.struct(*AT).alias("at"), "key", "key2", F.struct(size.alias("size"), bits.alias("bits"), first_words.alias("words")).alias("line"))
-    first = stored(hashed.groupBy("key", "key2").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("line").alias("line")))
+    first = stored(hashed.groupBy("key", "key2").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("line").alias("line")).where(F.col("line.size") >= min_words))
 
     index = first.select("at.*", "line.size", "line.bits", F.posexplode("line.words").alias("place", "word"))
     names = [*AT, "size", "place", "bits"]
