@@ -33,6 +33,13 @@ def test_encoding_equals_tiktoken(rank_file):
         assert bpe.encode_text(rank_file, text).tolist() == other.encode_ordinary(text)
 
 
+def test_neighbours_fit_when_merging_them_gives_them_back(rank_file):
+    vocabulary = bpe._units(rank_file).vocabulary
+    tokens = sorted(vocabulary.ranks)[::97]
+    pairs = [(a, b) for a in tokens[::5] for b in tokens[::7]] + [(a, a) for a in tokens]
+    assert [vocabulary._fit(p) for p in pairs] == [vocabulary._merged(p[0] + p[1]) == list(p) for p in pairs]
+
+
 def test_appending_and_editing_equal_a_fresh_encoding(rank_file):
     words = bpe._units(rank_file).vocabulary
     grown = bpe.PrefixEncoding(words, b"unbeliev")
