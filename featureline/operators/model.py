@@ -18,6 +18,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -143,7 +144,6 @@ def newton_by_group(features: Sequence[str], label: str, group: str, *, weight:
     names = list(features)
 
     def fit(cells):
-        import numpy as np
         import pandas as pd
 
         x = np.column_stack([np.ones(len(cells))] + [cells[c].to_numpy(dtype=float) for c in names])
@@ -199,3 +199,29 @@ def objective_trace(spark: SparkSession, fit: LogisticFit) -> DataFrame:
     schema = T.StructType([T.StructField("iteration", T.IntegerType(), False), T.StructField("objective", T.DoubleType(), False)])
     rows = [(i, float(v)) for i, v in enumerate(fit.objective_history) if not math.isnan(v)]
     return spark.createDataFrame(rows, schema)
+
+
+def clustered_errors(rows: DataFrame, fit: LogisticFit, label: str, cluster: str) -> DataFrame:
+    """Estimates with standard errors that allow rows of one ``cluster`` to depend on each other.
+
+    The sandwich estimator without a small-sample correction.  A row without a
+    cluster is one of its own.  Only two matrices, terms by terms, reach the driver.
+    """
+    terms = ["intercept", *fit.features]
+    x = [F.lit(1.0), *[F.col(c).cast("double") for c in fit.features]]
+    n = len(terms)
+    p = fit.probability()
+
+    def matrix(df: DataFrame, entry) -> np.ndarray:
+        return np.array(df.agg(*[F.sum(entry(i, j)) for i in range(n) for j in range(n)]).first(), float).reshape(n, n)
+
+    hessian = matrix(rows, lambda i, j: p * (1 - p) * x[i] * x[j])
+    pull = F.col(label) - p
+    scores = rows.select(F.col(cluster).alias("cluster"), *[(pull * x[i]).alias(f"s{i}") for i in range(n)])
+    grouped = scores.where(F.col("cluster").isNotNull()).groupBy("cluster").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(n)])
+    alone = scores.where(F.col("cluster").isNull())
+    spread = matrix(grouped.unionByName(alone), lambda i, j: F.col(f"s{i}") * F.col(f"s{j}"))
+    inverse = np.linalg.inv(hessian)
+    errors = np.sqrt(np.diag(inverse @ spread @ inverse))
+    table = [(t, float(b), float(e), float(b / e)) for (t, b), e in zip(fit.estimates(), errors)]
+    return rows.sparkSession.createDataFrame(table, "term string, estimate double, std_error double, z double")

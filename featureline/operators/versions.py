@@ -62,8 +62,11 @@ def changed_versions(
     Versions are the distinct rows by (key, order).  Output: key,
     earlier_<order>, later_<order>, ``changed`` (names of differing
     ``compared`` columns, in the given order; NULL equals NULL, NaN equals
-    NaN) and ``lag_seconds`` (whole seconds, rounded down).
+    NaN) and ``lag_seconds`` (whole seconds, rounded down).  Keys with a single
+    version, usually nearly all, are left out before the rows are sorted.
     """
+    several = df.groupBy(key).agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first < last")
+    df = df.join(several.select(key), key, "left_semi")
     versions = df.select(key, order, *[c for c in compared if c not in (key, order)]).dropDuplicates([key, order])
     pairs = consecutive_pairs(versions, key, order, [c for c in compared if c not in (key, order)])
     checks = []

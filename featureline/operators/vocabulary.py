@@ -24,8 +24,6 @@ from featureline.operators.ordering import preceding
 
 # Vocabularies up to this many values are applied as a literal map.
 MAP_LIMIT = 64
-# A distributed vocabulary up to this many values is broadcast to the join.
-BROADCAST_LIMIT = 200_000
 
 
 @dataclass(frozen=True)
@@ -37,8 +35,8 @@ class Vocabulary:
 
     def index_column(self, source: str | Column) -> Column:
         """Index of ``source`` as a column; only for vocabularies held on the driver."""
-        if self.ordered is None or self.size > MAP_LIMIT:
-            raise ValueError("vocabulary too large for a literal map; use index()")
+        if self.ordered is None:
+            raise ValueError("the vocabulary is a distributed table; use index()")
         src = F.col(source) if isinstance(source, str) else source
         if not self.ordered:
             return F.lit(None).cast("double")
@@ -54,8 +52,6 @@ class Vocabulary:
         if self.ordered is not None and self.size <= MAP_LIMIT:
             return df.withColumn(out, self.index_column(source))
         lookup = self.table.select(F.col(self.column).alias("_fl_value"), F.col("idx").alias(out))
-        if self.size <= BROADCAST_LIMIT:
-            lookup = F.broadcast(lookup)
         joined = df.join(lookup, df[source] == lookup["_fl_value"], "left")
         return joined.drop("_fl_value")
 

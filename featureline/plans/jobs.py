@@ -20,7 +20,7 @@ from featureline.functions.columns import band, spec_split
 from featureline.operators import sketches
 from featureline.operators.evaluate import binary_report, binned_auc
 from featureline.operators.impute import fit_means, impute_by_group
-from featureline.operators.model import feature_cells, log_loss_summary, newton_by_group, objective_trace
+from featureline.operators.model import clustered_errors, feature_cells, log_loss_summary, newton_by_group, objective_trace
 from featureline.operators.validate import rejected_rows, rejections_by_file, valid_rows
 from featureline.operators.versions import changed_versions, count_copies, latest_per_key, one_per_key
 from featureline.operators.vocabulary import fit_vocabulary
@@ -29,7 +29,7 @@ from featureline.plans.current import CurrentTable
 from featureline.plans.stages import StagedRun, feature_columns
 from featureline.session import run_folder
 from featureline.sources import delimited, landed, tables
-from featureline.spec import MANIFEST, MANIFEST_COLUMNS, TRACE_MAX_ITER, PASSENGERS_SCHEMA
+from featureline.spec import MANIFEST, MANIFEST_COLUMNS, MANIFEST_SCHEMA, TRACE_MAX_ITER, PASSENGERS_SCHEMA
 
 SPEC = MANIFEST
 
@@ -144,9 +144,10 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, output: str | None =
     return spark.read.parquet(target)
 
 
-def infer_manifest_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Column types that inference over the landed files would give, against the declared ones."""
-    return landed.infer_types(tables.manifest_lines(spark, folder))
+def infer_manifest_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Column types that Spark's reader infers for the landed files, against the declared ones."""
+    target = _output(spark, "inferred-types", output) + "/fields.tsv"
+    return landed.infer_types(tables.manifest_lines(spark, folder), target)
 
 
 def landed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,11 +163,8 @@ def csv_stage_round_trip(spark: SparkSession, folder: str, output: str | None =
     p = tables.passengers(spark, folder)
     schema = p.schema
     target = _output(spark, "csv-round-trip", output) + "/passengers.csv"
-    # Parts follow the input's partitions; a single-partition input is spread
-    # over several tasks first, so the folder always holds several parts.
-    if p.rdd.getNumPartitions() < 2:
-        p = p.repartition(max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    delimited.write_csv(p, target)
+    # Dealt out evenly, so that the folder holds several parts of like size whatever the input's files.
+    delimited.write_csv(p.repartition(max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))), target)
     return delimited.read_csv(spark, target, schema)
 
 
@@ -256,6 +254,15 @@ def train_survival_model(spark: SparkSession, folder: str, output: str | None =
     return run.run_all(tables.passengers(spark, folder))
 
 
+def train_from_file(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """The staged run on a tab-delimited manifest file, or a folder of them; returns the coefficient table.
+
+    A missing file is an error, as is a header that does not name the manifest's columns.
+    """
+    rows = delimited.scan_tsv(spark, path, MANIFEST_SCHEMA)
+    return StagedRun(spark, output, SPEC).run_all(rows, MANIFEST_SCHEMA)
+
+
 def prepare_stage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """First stage: validated, indexed and split rows, written as train and test CSV folders."""
     run = StagedRun(spark, _output(spark, "prepare-stage", output), SPEC)
@@ -307,6 +314,12 @@ def logistic_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
     return log_loss_summary(trained.cells, trained.fit, SPEC.label)
 
 
+def coefficient_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard errors of the survival model's coefficients, allowing for travel groups on one ticket."""
+    trained = fp.train(tables.passengers(spark, folder), SPEC)
+    return clustered_errors(trained.split_features("train"), trained.fit, SPEC.label, "Ticket")
+
+
 def fit_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Objective after each iteration of the survival model fit, capped at 10 iterations."""
     trained = fp.train(tables.passengers(spark, folder), SPEC, max_iter=TRACE_MAX_ITER)
@@ -367,9 +380,8 @@ def holdout_calibration(spark: SparkSession, folder: str, bands: int = 10) -> Da
 
 def approx_holdout_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC of the holdout scores on at most 1000 score groups, and the scored row count."""
-    scored = score_holdout(spark, folder).where(F.col("probability").isNotNull())
-    auc = binned_auc(scored, SPEC.label, "probability", num_bins=1000)
-    return scored.agg(F.lit(auc).alias("roc_auc"), F.count(F.lit(1)).alias("rows"))
+    auc = binned_auc(score_holdout(spark, folder), SPEC.label, "probability", num_bins=1000)
+    return spark.createDataFrame([auc], "roc_auc double, rows bigint")
 
 
 # Approximate profiles ---------------------------------------------------------
@@ -505,17 +517,21 @@ def evaluate_on_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return binary_report(joined, "outcome", "probability", SPEC.threshold)
 
 
-def retrain_with_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit on the manifest plus the requests whose outcome is now reported."""
-    manifest = tables.passengers(spark, folder).select(*MANIFEST_COLUMNS)
+def _with_reported_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's columns of the manifest and of the requests whose outcome is now reported."""
+    columns = ["PassengerId", "Sex", "Age", "Fare"]
     labelled = (
-        distinct_requests(spark, folder)
+        distinct_requests(spark, folder, columns)
         .join(_latest_outcome(spark, folder), "PassengerId", "inner")
         .where(F.col("outcome").isin(0, 1))
-        .withColumn("Survived", F.col("outcome").cast("int"))
-        .select(*MANIFEST_COLUMNS)
+        .select(*columns, F.col("outcome").cast("int").alias("Survived"))
     )
-    trained = fp.train(manifest.unionByName(labelled), SPEC)
+    return tables.passengers(spark, folder).select(*columns, "Survived").unionByName(labelled)
+
+
+def retrain_with_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Refit on the manifest plus the requests whose outcome is now reported."""
+    trained = fp.train(_with_reported_outcomes(spark, folder), SPEC)
     return trained.fit.table(spark, SPEC.features)
 
 

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Rows per part file: one task reads a whole part that holds text.
+PART_ROWS = 1_000_000
+
 LOSSLESS_WRITE = {
     "header": "true",
     "sep": ",",
@@ -47,13 +50,23 @@ LOSSLESS_READ = {
 
 
 def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Tab-delimited text with a header; types inferred unless ``schema`` is given."""
-    reader = spark.read.option("sep", "\t").option("header", "true")
+    """Tab-delimited text with a header, one file or a folder of them; an empty field is NULL.
+
+    With ``schema`` the header must name its columns, and quoted text may hold
+    tabs, doubled quotes and line breaks.  Without it types are inferred.
+    """
+    reader = spark.read.options(sep="\t", header=True, escape='"')
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        return reader.options(multiLine=True, enforceSchema=False).schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
 
 
+def write_tsv(df: DataFrame, path: str) -> None:
+    """Tab-delimited parts with headers, as ``scan_tsv`` reads them; NULL and empty text become empty fields."""
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+    df.write.mode("errorifexists").options(sep="\t", header=True, escape='"', **kept).csv(path)
+
+
 def scan_csv_default(spark: SparkSession, path: str) -> DataFrame:
     """A folder of comma-delimited parts with headers, default options, inferred types."""
     return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
@@ -78,16 +91,20 @@ def _unescaped(text: Column) -> Column:
     return F.when(text.startswith("\\"), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def write_csv(df: DataFrame, path: str, *, partition_by: str | None = None, max_records_per_file: int | None = None) -> None:
+def write_csv(df: DataFrame, path: str, *, partition_by: str | None = None, max_records_per_file: int = PART_ROWS) -> None:
     """Comma-delimited parts, each with a header, written losslessly; fails if ``path`` exists."""
     writer = _each_text(df, _escaped, partition_by).write.mode("errorifexists").options(**LOSSLESS_WRITE)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` back as one table with ``schema``."""
-    return _each_text(spark.read.schema(schema).options(**LOSSLESS_READ).csv(path), _unescaped)
+    """Read a folder written by ``write_csv`` back as one table with ``schema``.
+
+    Only text can hold line breaks: parts without text columns are split between tasks.
+    """
+    has_text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    reader = spark.read.schema(schema).options(**LOSSLESS_READ).option("multiLine", has_text)
+    return _each_text(reader.csv(path), _unescaped)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featureline.sources.delimited import scan_tsv, write_tsv
 from featureline.spec import MANIFEST_COLUMNS, MANIFEST_TYPES, MISSING_TOKENS
 
 HEADER = "\t".join(MANIFEST_COLUMNS)
@@ -40,7 +41,8 @@ def _typed(token: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, T.StringType):
         return F.when(token != F.lit(""), token), F.lit(False)
     missing = token.isin(*MISSING_TOKENS)
-    parsed = token.try_cast(dtype)
+    # A cast alone would also take Java literals such as 22d, 7f and 0x1p3.
+    parsed = F.when(~token.rlike("[0-9.][dDfF]\\s*$|[xX]"), token.try_cast(dtype))
     return F.when(~missing, parsed), ~missing & parsed.isNull()
 
 
@@ -159,57 +161,21 @@ def file_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """Column types a header-aware CSV reader with ``inferSchema`` would give the landed files.
+def infer_types(lines: DataFrame, target: str) -> DataFrame:
+    """Column types that Spark's reader infers for the landed files, against the declared ones.
 
-    Spark's reader drops lines equal to the first header and blank lines,
-    splits on tabs, treats only empty fields as NULL and widens each column
-    from int to bigint to double, falling back to string for anything else
-    ('NA', 'nan', a stray header or a decimal comma all make a column
-    string).  Rows: column, position, inferred_type, declared_type, matches,
-    and the non-empty token count behind the inference.
+    The fields of all lines but blank ones and headers are written to ``target``
+    as tab-delimited text and read back with inferred types.  Rows: column,
+    position, inferred_type, declared_type, matches.
     """
-    header_line = F.col("text") == F.lit(HEADER)
-    prepared = (
-        lines.withColumn("text", _strip_bom(_strip_cr(F.col("line"))))
-        .where(F.trim(F.col("text")) != F.lit(""))
-        .where(~header_line)
-    )
-    tokens = prepared.select(F.posexplode(F.split(F.col("text"), "\t", -1)).alias("position", "token")).where(
-        (F.col("position") < len(MANIFEST_COLUMNS)) & (F.col("token") != F.lit(""))
-    )
-    t = F.col("token")
-    # Casts run only on tokens that look integral: a failing cast is far slower than a pattern test.
-    integral = t.rlike(r"^[+-]?[0-9]{1,19}$")
-    is_int = F.coalesce(F.when(integral, t.try_cast("int").isNotNull()), F.lit(False))
-    is_long = F.coalesce(F.when(integral, t.try_cast("bigint").isNotNull()), F.lit(False))
-    is_double = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?$") | t.isin(
-        "NaN", "Infinity", "+Infinity", "-Infinity", "Inf", "-Inf"
-    )
-    is_bool = t.rlike(r"^(?i)(true|false)$")
-    per_column = tokens.groupBy("position").agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.bool_and(is_int).alias("all_int"),
-        F.bool_and(is_long).alias("all_long"),
-        F.bool_and(is_int | is_long | is_double).alias("all_number"),
-        F.bool_and(is_bool).alias("all_bool"),
-    )
-    inferred = (
-        F.when(F.col("all_int"), F.lit("int"))
-        .when(F.col("all_long"), F.lit("bigint"))
-        .when(F.col("all_number"), F.lit("double"))
-        .when(F.col("all_bool"), F.lit("boolean"))
-        .otherwise(F.lit("string"))
-    )
-    names = F.create_map(*[x for i, c in enumerate(MANIFEST_COLUMNS) for x in (F.lit(i), F.lit(c))])
-    declared = F.create_map(
-        *[x for i, c in enumerate(MANIFEST_COLUMNS) for x in (F.lit(i), F.lit(MANIFEST_TYPES[c].simpleString()))]
-    )
-    return per_column.select(
-        F.try_element_at(names, F.col("position")).alias("column"),
-        F.col("position").cast("int").alias("position"),
-        inferred.alias("inferred_type"),
-        F.try_element_at(declared, F.col("position")).alias("declared_type"),
-        (inferred == F.try_element_at(declared, F.col("position"))).alias("matches"),
-        F.col("tokens").cast("bigint").alias("tokens"),
+    spark = lines.sparkSession
+    text = lines.select(_strip_bom(_strip_cr(F.col("line"))).alias("text"))
+    fields = text.where((F.trim("text") != "") & (F.col("text") != HEADER)).select(F.split("text", "\t", -1).alias("f"))
+    named = fields.select(*[F.try_element_at("f", F.lit(i + 1)).alias(c) for i, c in enumerate(MANIFEST_COLUMNS)])
+    write_tsv(named, target)
+    inferred = dict(scan_tsv(spark, target).dtypes)
+    declared = {c: MANIFEST_TYPES[c].simpleString() for c in MANIFEST_COLUMNS}
+    return spark.createDataFrame(
+        [(c, i, inferred[c], declared[c], inferred[c] == declared[c]) for i, c in enumerate(MANIFEST_COLUMNS)],
+        "column string, position int, inferred_type string, declared_type string, matches boolean",
     )

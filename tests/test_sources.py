@@ -67,8 +67,8 @@ def test_file_summary(lines):
     assert got["f2"] == (5, 2, 1, 1, 1, 0)
 
 
-def test_inferred_types_widen_to_string(lines):
-    got = {r.column: r.inferred_type for r in landed.infer_types(lines).collect()}
+def test_inferred_types_widen_to_string(lines, scratch):
+    got = {r.column: r.inferred_type for r in landed.infer_types(lines, f"{scratch}/fields").collect()}
     assert got["Pclass"] == "int" and got["PassengerId"] == "int"
     assert got["Survived"] == "string" and got["Age"] == "string" and got["Fare"] == "string"
 
@@ -144,5 +144,5 @@ def test_inference_agrees_with_the_csv_reader(spark, scratch):
         rows += [(name, LOADED, n + 1, text) for n, text in enumerate(lines)]
     reader_types = dict(spark.read.csv(folder, sep="\t", header=True, inferSchema=True).dtypes)
     table = spark.createDataFrame(rows, "source_file string, loaded_at timestamp, line_no int, line string")
-    ours = {r.column: r.inferred_type for r in landed.infer_types(table).collect()}
+    ours = {r.column: r.inferred_type for r in landed.infer_types(table, f"{scratch}/fields").collect()}
     assert ours == reader_types
