@@ -18,6 +18,12 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def key_hash(key: str | Column, seed: int) -> Column:
+    """The first eight hex digits of md5('<seed>:<key>') as an integer."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def split_of(key: str | Column, seed: int = 12345, threshold: int = 7000) -> Column:
     """'train' or 'test' from a seeded hash of the key.
 
@@ -26,8 +32,7 @@ def split_of(key: str | Column, seed: int = 12345, threshold: int = 7000) -> Col
     The result depends only on the key, never on partitioning or row order,
     so every row of one key lands in the same part.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), col(key).cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 10000
+    bucket = key_hash(key, seed) % 10000
     return F.when(bucket < threshold, F.lit("train")).otherwise(F.lit("test"))
 
 

@@ -506,23 +506,23 @@ def score_requests_batch(spark: SparkSession, folder: str, output: str | None =
     return stored
 
 
-def _latest_outcome(spark: SparkSession, folder: str) -> DataFrame:
+def latest_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return current_outcomes(spark, folder).select("PassengerId", F.col("Survived").alias("outcome"))
 
 
 def evaluate_on_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts, accuracy and ROC AUC of request scores against the latest outcomes."""
     scores = score_requests(spark, folder)
-    joined = scores.join(_latest_outcome(spark, folder), "PassengerId", "inner")
+    joined = scores.join(latest_outcome(spark, folder), "PassengerId", "inner")
     return binary_report(joined, "outcome", "probability", SPEC.threshold)
 
 
-def _with_reported_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def with_reported_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The model's columns of the manifest and of the requests whose outcome is now reported."""
     columns = ["PassengerId", "Sex", "Age", "Fare"]
     labelled = (
         distinct_requests(spark, folder, columns)
-        .join(_latest_outcome(spark, folder), "PassengerId", "inner")
+        .join(latest_outcome(spark, folder), "PassengerId", "inner")
         .where(F.col("outcome").isin(0, 1))
         .select(*columns, F.col("outcome").cast("int").alias("Survived"))
     )
@@ -531,7 +531,7 @@ def _with_reported_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrain_with_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Refit on the manifest plus the requests whose outcome is now reported."""
-    trained = fp.train(_with_reported_outcomes(spark, folder), SPEC)
+    trained = fp.train(with_reported_outcomes(spark, folder), SPEC)
     return trained.fit.table(spark, SPEC.features)
 
 

@@ -40,7 +40,7 @@ class ScoringModel:
     fit: LogisticFit
 
 
-def _from_trained(trained: fp.TrainedModel) -> ScoringModel:
+def scoring_model(trained: fp.TrainedModel) -> ScoringModel:
     return ScoringModel(trained.prepared.vocabulary, trained.train_mean(), trained.fit)
 
 
@@ -77,11 +77,22 @@ def fitted_once(spark: SparkSession, passengers: DataFrame, path: str, spec: Mod
     complete = [attempt for attempt in attempts if fs.is_complete(spark, f"{attempt}/state")]
     if complete:
         return load(spark, complete[0], spec)
-    model = _from_trained(fp.train(passengers, spec))
+    model = scoring_model(fp.train(passengers, spec))
     save(spark, model, f"{path}/attempt-{uuid.uuid4().hex[:12]}")
     return model
 
 
+def released(spark: SparkSession, path: str) -> str | None:
+    """Folder of the model released last under ``path``, for ``load``; None before any release."""
+    complete = [name for name in fs.list_names(spark, path) if fs.is_complete(spark, f"{path}/{name}/state")]
+    return f"{path}/{max(complete)}" if complete else None
+
+
+def release(spark: SparkSession, model: ScoringModel, path: str) -> None:
+    """Store ``model`` as the newest release under ``path``; earlier ones stay."""
+    save(spark, model, f"{path}/{len(fs.list_names(spark, path)):08d}-{uuid.uuid4().hex[:8]}")
+
+
 def score_columns(df: DataFrame, model: ScoringModel, spec: ModelSpec = MANIFEST) -> DataFrame:
     """Append probability and prediction to new rows using the stored state."""
     feats = fp.features_for_new_rows(df, model.vocabulary, model.train_mean, spec)

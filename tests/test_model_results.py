@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from featureline.plans import jobs
+from featureline.plans import comparisons, jobs, stored_model
 from featureline.sources import tables
 from featureline.spec import MANIFEST, MANIFEST_COLUMNS
 
@@ -135,3 +135,76 @@ def test_an_index_is_the_same_however_it_is_held(spark, values, held):
     order = sorted(range(values), key=lambda i: (-(1 + i % 3), i))
     got = {r.c: r.c_indexed for r in fit_vocabulary(df, "c", max_local=held).index(df).collect()}
     assert got == {f"v{v:03}": float(i) for i, v in enumerate(order)}
+
+
+def _loss(y, p):
+    return -np.log(np.where(y == 1, p, 1 - p)).mean()
+
+
+def _requests(spark, folder):
+    """Distinct requests with their latest reported outcome, NaN without one."""
+    reports = tables.outcomes(spark, folder).toPandas().sort_values("reported_at").groupby("PassengerId").tail(1)
+    requests = _read(tables.scoring_requests(spark, folder)).drop_duplicates("request_id")
+    return requests.merge(reports[["PassengerId", "Survived"]], on="PassengerId", how="left")
+
+
+def test_release_gate(spark, sf001, model, scratch):
+    requests = _requests(spark, sf001)
+    both = pd.concat([_read(tables.passengers(spark, sf001)), requests[requests.Survived.isin([0, 1])]])
+    candidate = Model(both)
+    rows = candidate.test[candidate.test.Sex.isin(list(model.sexes))]
+    got = {r.model: r for r in comparisons.release_gate(spark, sf001, scratch).collect()}
+    for name, m in (("current", model), ("candidate", candidate)):
+        p = m.score(rows, m.mean)
+        assert got[name].rows == len(rows)
+        assert got[name].log_loss == pytest.approx(_loss(rows.Survived, p), rel=1e-6)
+        assert got[name].roc_auc == pytest.approx(_auc(rows.Survived.to_numpy(), p), abs=1e-6)
+    assert got["candidate"].released == (got["candidate"].log_loss < got["current"].log_loss) != got["current"].released
+    assert stored_model.load(spark, stored_model.released(spark, f"{scratch}/released")).fit.intercept == pytest.approx(
+        (candidate if got["candidate"].released else model).b[0], rel=1e-4
+    )
+
+
+def test_monthly_backtest(spark, sf001):
+    passengers, requests = _read(tables.passengers(spark, sf001)), _requests(spark, sf001)
+    months = requests.requested_at.dt.to_period("M")
+    got = {pd.Period(r.month, "M"): r for r in comparisons.monthly_retraining_backtest(spark, sf001).collect()}
+    assert set(got) == set(months)
+    month = max(got)
+    m = Model(passengers[passengers.loaded_at < month.start_time])
+    asked = requests[months == month]
+    rows = asked[asked.Survived.isin([0, 1]) & asked.Sex.isin(list(m.sexes)) & asked.Fare.notna() & ~asked.nan_age]
+    p = m.score(rows, m.mean)
+    assert (got[month].train_rows, got[month].requests, got[month].evaluated) == (len(m.train), len(asked), len(rows))
+    assert got[month].log_loss == pytest.approx(_loss(rows.Survived, p), rel=1e-5)
+
+
+def test_feature_sets(spark, sf001, model):
+    rows = model.train
+    ports = pd.concat([model.train, model.test]).Embarked.value_counts()
+    ports = {s: i for i, s in enumerate(sorted(ports.index, key=lambda s: (-ports[s], s)))}
+    keep = rows[["Pclass", "SibSp", "Parch", "Embarked"]].notna().all(axis=1).to_numpy()
+    rows, y = rows[keep], model.y[keep]
+    x = np.column_stack([model.x[keep], rows[["Pclass", "SibSp", "Parch"]], rows.Embarked.map(ports)]).astype(float)
+    fold = rows.PassengerId.map(lambda k: int(hashlib.md5(f"12345:{k}".encode()).hexdigest()[:8], 16) % 5).to_numpy()
+    got = {r.added: r for r in comparisons.compare_feature_sets(spark, sf001).collect()}
+    for name, columns in {"none": 4, "all": 8}.items():
+        p = np.empty(len(y))
+        for k in range(5):
+            p[fold == k] = 1 / (1 + np.exp(-x[fold == k, :columns] @ _solve(x[fold != k, :columns], y[fold != k])))
+        assert got[name].rows == len(y) and got[name].log_loss == pytest.approx(_loss(y, p), rel=1e-7)
+        assert got[name].roc_auc == pytest.approx(_auc(y, p.round(12)), abs=1e-5)
+    assert len(got) == 6
+
+
+def test_daily_run_twice(spark, sf001, scratch):
+    requests = _requests(spark, sf001)
+    waiting = requests[~requests.Survived.isin([0, 1])]
+    m = Model(_read(jobs.merge_landed_lines(spark, sf001)))
+    usable = waiting.Sex.isin(list(m.sexes)) & waiting.Fare.notna() & ~waiting.nan_age
+    want = pd.Series(np.nan, waiting.request_id)
+    want[usable.to_numpy()] = m.score(waiting[usable], m.mean)
+    for _ in range(2):
+        got = comparisons.daily_run(spark, sf001, scratch).toPandas().set_index("request_id").probability
+        assert len(got) == len(want)
+        np.testing.assert_allclose(got.reindex(want.index), want, rtol=1e-4)
