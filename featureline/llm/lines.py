@@ -76,11 +76,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return stored(pairs.join(sets, AT).join(others, ["doc_id_e", "line_no_e"]).where(enough).select(*AT).distinct())
 
 
-def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
+def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, min_words: int = 1) -> DataFrame:
     """Remove every line whose word set has a Jaccard similarity of ``percent`` hundredths or more to an earlier line.
 
     Earlier means in a document with a smaller id, or before it in the same one.
-    Lines of fewer than ``min_words`` different words stay: they recur by chance.
+    Lines without words stay, and so do those of fewer than ``min_words`` different ones.
     Returns the columns of ``docs`` with the shortened text, and
     ``n_lines_removed``, which must not exist yet.  Missing texts stay missing; a
     text that loses all lines becomes empty.  Rows that share an id lose the

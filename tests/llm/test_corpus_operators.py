@@ -62,15 +62,16 @@ def test_near_groups(documents):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_repeated_lines(documents):
-    found = {r.doc_id: r for r in lines.dedup_lines(documents, min_words=3).collect()}
+@pytest.mark.parametrize("least, options", [(1, {}), (3, {"min_words": 3})])
+def test_repeated_lines(documents, least, options):
+    found = {r.doc_id: r for r in lines.dedup_lines(documents, **options).collect()}
     earlier = []
     for doc_id, text in _documents():
         kept = []
         for line in (text or "").split("\n"):
             words = set(line.encode().split())
-            near = len(words) >= 3 and any(5 * len(words & e) >= 4 * len(words | e) for e in earlier)
-            if len(words) >= 3:
+            near = len(words) >= least and any(5 * len(words & e) >= 4 * len(words | e) for e in earlier)
+            if len(words) >= least:
                 earlier.append(words)
             if not near:
                 kept.append(line)
