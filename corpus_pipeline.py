@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines seen earlier, and documents of which nothing but such lines is left."""
     shorter = lines.dedup_lines(docs)
-    emptied = (F.col("n_lines_removed") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_lines_removed") > 0) & ~F.col("text").rlike(r"\S")
     return shorter.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
