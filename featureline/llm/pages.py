@@ -3,7 +3,8 @@
 Words score positive and tags negative, by weights learned from pages that mark
 their article themselves.  The run of words and tags with the highest sum, found
 in one pass over the page, is the article.  Parts that name themselves as menus,
-adverts, forms, comments and the like are left out wherever they stand.
+adverts, forms, comments and the like are left out wherever they stand, and have
+no score, so that the run can pass over them.
 """
 
 from __future__ import annotations
@@ -43,21 +44,21 @@ def _is_aside(tag: str, attributes: str, within: int) -> bool:
     return any(_NAMED.search(" ".join(m)) for m in _NAMES.findall(attributes))
 
 
-def tokens(page: str) -> list[tuple[str, str, bool]]:
-    """(kind, text, marked) of the page's pieces in order.
+def tokens(page: str) -> list[tuple[str, str, bool, bool]]:
+    """(kind, text, marked, aside) of the page's pieces in order.
 
-    ``kind`` is ``word`` for text of the page, ``link`` for linked text, ``aside``
-    for text of parts left out, and otherwise the name of a tag.  ``marked`` says
-    whether the page itself places the piece in an article.
+    ``kind`` is ``word`` for text of the page, ``link`` for linked text, and
+    otherwise the name of a tag.  ``marked`` says whether the page itself places
+    the piece in an article, ``aside`` whether it belongs to a part left out.
     """
     found, stack = [], []  # open elements: name, aside, mark
     asides = marks = links = 0
     for match in _TOKENS.finditer(page):
         _, closing, tag, attributes, text = match.groups()
         if text is not None:
-            found.append(("aside" if asides else "link" if links else "word", text, marks > 0))
+            found.append(("link" if links else "word", text, marks > 0, asides > 0))
         elif tag:
-            tag = tag.lower()
+            tag, within = tag.lower(), asides > 0
             if not closing:
                 if tag not in VOID and not attributes.endswith("/"):
                     aside, mark = _is_aside(tag, attributes, marks), tag in _MARKS
@@ -71,31 +72,32 @@ def tokens(page: str) -> list[tuple[str, str, bool]]:
                     asides, marks, links = asides - aside, marks - mark, links - (name == "a")
                     if name == tag:
                         break
-            found.append((tag, "", marks > 0))
+            found.append((tag, "", marks > 0, within or asides > 0))
     return found
 
 
 def _size(kind: str, text: str) -> int:
-    return len(text.split()) if kind in ("word", "link", "aside") else 1
+    return len(text.split()) if kind in ("word", "link") else 1
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best run: white space within a block is one space, blocks are two line feeds apart."""
     parts = tokens(page or "")
     best, total, start, run = 0.0, 0.0, 0, (0, 0)
-    for i, (kind, text, _) in enumerate(parts):
+    for i, (kind, text, _, aside) in enumerate(parts):
         if total <= 0:
             total, start = 0.0, i
-        total += weights.get(kind, weights["other"]) * _size(kind, text)
+        if not aside:
+            total += weights.get(kind, weights["other"]) * _size(kind, text)
         if total > best:
             best, run = total, (start, i + 1)
     blocks, block = [], []
-    for kind, text, _ in [*parts[slice(*run)], ("end", "", False)]:
+    for kind, text, _, aside in [*parts[slice(*run)], ("end", "", False, False)]:
         if kind in ("word", "link"):
-            block.append(text)
+            block.append("" if aside else text)
         elif kind in ("br", "wbr", "img"):
             block.append(" " if kind == "br" else "")
-        elif kind not in INLINE and kind != "aside":
+        elif kind not in INLINE:
             blocks.append(" ".join(html.unescape("".join(block)).split()))
             block = []
     return "\n\n".join(b for b in blocks if b)
@@ -116,16 +118,17 @@ def learn_weights(pages: DataFrame, id_column: str = "page_id", html_column: str
         for rows in batches:
             counts: Counter = Counter()
             for page in rows["html"]:
-                for kind, text, inside in tokens(page):
-                    counts[kind if len(kind) < 12 else "other", inside] += _size(kind, text)
+                for kind, text, inside, aside in tokens(page):
+                    if not (aside and text):  # words left out are not words of the page
+                        counts[kind if len(kind) < 12 else "other", inside] += _size(kind, text)
             yield pd.DataFrame([(k, i, n) for (k, i), n in counts.items()], columns=["kind", "inside", "n"])
 
     sums = sample.mapInPandas(count, "kind string, inside boolean, n long").groupBy("kind", "inside").agg(F.sum("n").alias("n"))
     counts = {(r["kind"], r["inside"]): r["n"] for r in sums.orderBy(F.desc("n"), "kind").limit(1_000).collect()}
-    weights = {"word": 0.5, "link": 0.1, "aside": -1.0, "other": -0.5}
+    weights = {"word": 0.5, "link": 0.1, "other": -0.5}
     for kind in {k for k, _ in counts} - {"other"}:
         ratio = float(np.log((counts.get((kind, True), 0) + 1) / (counts.get((kind, False), 0) + 1)))
-        low, high = {"word": (0.5, 3.0), "link": (0.1, 1.0), "aside": (-3.0, -0.5)}.get(kind, (-4.0, -0.05))
+        low, high = {"word": (0.5, 3.0), "link": (0.1, 1.0)}.get(kind, (-4.0, -0.05))
         weights[kind] = min(max(ratio, low), high)
     return weights
 

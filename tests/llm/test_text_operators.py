@@ -107,3 +107,11 @@ def test_main_text_leaves_out_what_is_not_the_article():
     weights = {"word": 3.0, "link": 0.1, "aside": -1.0, "other": -0.5}
     assert pages.main_text(page, weights) == "Title & more\n\nFirst bold text.\n\nSecond line <b>."
     assert pages.main_text(None, weights) == pages.main_text("<p></p>", weights) == ""
+
+
+def test_main_text_goes_on_behind_a_long_part_left_out():
+    advert = f"<div class='ad'><ul>{'<li>Buy this now</li>' * 40}</ul></div>"
+    weights = {"word": 3.0, "link": 0.1, "aside": -3.0, "li": -4.0, "ul": -4.0, "div": -4.0, "p": -0.05, "other": -0.5}
+    for before, after in (("Short start.", "The rest is longer than that."), ("The first part is the longer one.", "Short end.")):
+        page = f"<body><article><p>{before}</p>{advert}<p>{after}</p></article></body>"
+        assert pages.main_text(page, weights) == f"{before}\n\n{after}"
