@@ -98,9 +98,9 @@ def _log_chance(text, counts, order):
     return total
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_language_model(documents, order):
-    rows = language_model.score_texts(documents, F.col("doc_id") % 3 != 0, order=order, chunk_bytes=4000).collect()
+@pytest.mark.parametrize("order, options", [(0, {"order": 0}), (3, {"order": 3}), (6, {})])
+def test_language_model(documents, order, options):
+    rows = language_model.score_texts(documents, F.col("doc_id") % 3 != 0, **options, chunk_bytes=4000).collect()
     tokens = {i: (t or "").encode().lower().split() for i, t in _documents()}
     words, counts = Counter(), defaultdict(Counter)
     for doc_id, text in tokens.items():
