@@ -437,7 +437,7 @@ def unseen_category_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
-    """Share of each age and fare band among manifest rows and among requests."""
+    """Share of each age and fare band among the rows the survival model trains on and among requests."""
     sentinel = float(SPEC.sentinel)
     age = F.col("Age")
     age_band = F.when(age.isNull() | F.isnan(age) | (age == F.lit(sentinel)), F.lit(None).cast("double")).otherwise(
@@ -456,7 +456,7 @@ def request_feature_shift(spark: SparkSession, folder: str) -> DataFrame:
             ).alias("_fl_b"),
         ).select("source", "_fl_b.feature", "_fl_b.band")
 
-    manifest = tables.passengers(spark, folder).select("Age", "Fare")
+    manifest = fp.with_split(valid_rows(tables.passengers(spark, folder), SPEC), SPEC).where("split = 'train'").select("Age", "Fare")
     requests = distinct_requests(spark, folder, ["Age", "Fare"]).select("Age", "Fare")
     n_train = manifest.select(F.count(F.lit(1))).scalar()
     n_requests = requests.select(F.count(F.lit(1))).scalar()

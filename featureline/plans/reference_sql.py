@@ -304,13 +304,14 @@ REQUEST_FEATURE_SHIFT = f"""
 WITH requests AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY request_id) AS rn FROM scoring_requests) WHERE rn = 1),
+train AS (SELECT * FROM passengers WHERE {_VALID} AND {SPLIT_OF_PASSENGER} = 'train'),
 long AS (
-  SELECT 'train' AS source, 'age' AS feature, {_SHIFT_AGE} AS band FROM passengers
-  UNION ALL SELECT 'train', 'fare', {_FARE_BAND.format(f="Fare")} FROM passengers
+  SELECT 'train' AS source, 'age' AS feature, {_SHIFT_AGE} AS band FROM train
+  UNION ALL SELECT 'train', 'fare', {_FARE_BAND.format(f="Fare")} FROM train
   UNION ALL SELECT 'request', 'age', {_SHIFT_AGE} FROM requests
   UNION ALL SELECT 'request', 'fare', {_FARE_BAND.format(f="Fare")} FROM requests)
 SELECT feature, band,
-       count(*) FILTER (WHERE source = 'train') / (SELECT count(*) FROM passengers) AS train_share,
+       count(*) FILTER (WHERE source = 'train') / (SELECT count(*) FROM train) AS train_share,
        count(*) FILTER (WHERE source = 'request') / (SELECT count(*) FROM requests) AS request_share
 FROM long GROUP BY feature, band
 """
