@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.llm import bpe, chat, decontaminate, language_model, lines, near_sets, pages, quality, repeats, vectors
+from featureline.llm import bpe, chat, decontaminate, language_model, lines, near_sets, pages, quality, repeats, vector_codes, vectors
+from featureline.llm.corpus import stored
 
 GOOD = 0.3  # least score of a document that counts as good
 
@@ -89,3 +90,11 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Training text of every conversation that no longer one contains."""
     return chat.format_chats(_table(spark, folder, "conversations"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error and that of all embeddings of its label."""
+    table = _table(spark, folder, "embeddings")
+    codebooks = vector_codes.fit_codebooks(table)
+    coded = vector_codes.with_label_error(stored(vector_codes.encode_vectors(table, codebooks)))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
