@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.llm import bpe, chat, decontaminate, language_model, lines, near_sets, pages, quality, repeats, vector_codes, vectors
+from featureline.llm import bpe, chat, decontaminate, language_model, lines, near_sets, pages, quality, repeats, suffixes, vector_codes, vectors
 from featureline.llm.corpus import stored
 
 GOOD = 0.3  # least score of a document that counts as good
@@ -98,3 +98,9 @@ def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
     codebooks = vector_codes.fit_codebooks(table)
     coded = vector_codes.with_label_error(stored(vector_codes.encode_vectors(table, codebooks)))
     return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that every document loses to 50-byte strings of earlier documents, and a digest of the rest."""
+    kept = suffixes.remove_repeated_bytes(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
