@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.llm import bpe, chat, decontaminate, language_model, lines, near_sets, pages, quality, repeats, suffixes, vector_codes, vectors
+from featureline.llm import alignment, bpe, chat, decontaminate, language_model, lines, near_sets, pages, quality, repeats, suffixes, vector_codes, vectors
 from featureline.llm.corpus import stored
 
 GOOD = 0.3  # least score of a document that counts as good
@@ -104,3 +104,10 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that every document loses to 50-byte strings of earlier documents, and a digest of the rest."""
     kept = suffixes.remove_repeated_bytes(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between the tokens of every document under a byte-level and a piece vocabulary."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(vocabularies, "byte_bpe_50k.json"), os.path.join(vocabularies, "piece_bpe_32k.model")
+    return alignment.summarise(*alignment.align(_table(spark, folder, "documents"), *paths))
