@@ -55,17 +55,22 @@ class Pattern:
         return best
 
 
-def _searched(items: list[tuple[int, str]], rate: float):
+def _edges(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] neither starts nor ends within a word."""
+    return not (start and text[start - 1].isalnum() and text[start].isalnum() or end < len(text) and text[end - 1].isalnum() and text[end].isalnum())
+
+
+def _searched(items: list[tuple[int, str]], rate: float, shortest: int):
     """Matches of the items in batches of documents."""
 
     def search(batches):
-        machine, patterns = ahocorasick.Automaton(), {}
+        machine, patterns = ahocorasick.Automaton(), []
         found: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        for item_id, item in items:
-            edits = int(len(item) * rate)
-            patterns[item_id] = Pattern(item, edits)
+        for number, (_, item) in enumerate(items):
+            edits = int(len(item) * rate) if len(item) >= shortest else 0
+            patterns.append(Pattern(item, edits))
             for offset, piece in pieces(item, edits):
-                found[piece].append((item_id, offset + len(piece)))
+                found[piece].append((number, offset + len(piece)))
         for piece, places in found.items():
             machine.add_word(piece, places)
         machine.make_automaton()
@@ -73,35 +78,53 @@ def _searched(items: list[tuple[int, str]], rate: float):
             out = []
             for doc_id, raw in zip(rows["doc_id"], rows["text"]):
                 text = normal(raw)
-                best: dict[int, tuple[int, int]] = {}
-                tried: dict[int, int] = {}
+                starts: dict[int, list[int]] = defaultdict(list)
                 for end, places in machine.iter(text):
-                    for item_id, offset in places:
-                        pattern = patterns[item_id]
-                        start = end + 1 - offset  # where the item would begin without edits
-                        if tried.get(item_id, -1) >= start or best.get(item_id, (1,))[0] == 0:
-                            continue
-                        a, b = max(0, start - 2 * pattern.edits), start + pattern.length + 2 * pattern.edits
-                        tried[item_id] = start + pattern.edits if pattern.edits else start
-                        edits, at = pattern.find(text[a:b])
-                        if edits <= pattern.edits and edits < best.get(item_id, (len(text) + 1,))[0]:
-                            best[item_id] = edits, a + at
-                out += [(doc_id, item_id, edits, end) for item_id, (edits, end) in best.items()]
+                    for number, offset in places:
+                        starts[number].append(end + 1 - offset)  # where the item would begin without edits
+                for number, tried in starts.items():
+                    pattern, best = patterns[number], None
+                    if pattern.length < shortest:
+                        best = min(((0, s + pattern.length) for s in tried if _edges(text, s, s + pattern.length)), default=None)
+                    else:
+                        for a, b in _joined(tried, pattern.length, pattern.edits):
+                            edits, at = pattern.find(text[a:b])
+                            if edits <= pattern.edits and (best is None or edits < best[0]):
+                                best = edits, a + at
+                    if best:
+                        out.append((doc_id, items[number][0], *best))
             yield pd.DataFrame(out, columns=["doc_id", "item_id", "edits", "end_char"])
 
     return search
 
 
+def _joined(starts: list[int], length: int, edits: int) -> list[tuple[int, int]]:
+    """Ranges of text that cover an item of that length around every start, overlapping ones as one.
+
+    A hit only tells that the item begins within ``edits`` of the start, so each
+    range reaches that far to both sides.
+    """
+    ranges: list[tuple[int, int]] = []
+    for start in sorted(set(starts)):
+        a, b = max(0, start - edits), max(0, start + length + edits)
+        if ranges and a <= ranges[-1][1]:
+            ranges[-1] = ranges[-1][0], b
+        else:
+            ranges.append((a, b))
+    return ranges
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text", rate: float = 0.05, shortest: int = 40) -> DataFrame:
     """Every (document, benchmark item) where the document holds the item within ``rate`` edits per character.
 
     Case and the amount of white space do not count.  Returns doc_id, item_id,
-    edits (the fewest found) and end_char (where that passage ends in the
-    normalised text).  Missing texts match nothing; items of fewer than
-    ``shortest`` characters say too little to prove a leak and are left out.  The
-    benchmark is searched for in blocks of ``BLOCK_CHARS``, each in one pass over
-    the documents, so its size is not limited by memory.
+    edits (the fewest found) and end_char (where the first such passage ends in
+    the normalised text).  Items of fewer than ``shortest`` characters must occur
+    unchanged and as whole words.  Missing and empty texts match nothing; an id
+    with several texts is found by any of them.  The benchmark is searched for in
+    blocks of ``BLOCK_CHARS``, each in one pass over the documents, so its size is
+    not limited by memory.
     """
     named = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"))
     items = benchmark.select(benchmark[item_column].alias("item_id"), benchmark[item_text_column].alias("text"))
@@ -109,12 +132,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     leaks, block, size = None, [], 0
 
     def searched(block):
-        part = named.mapInPandas(_searched(block, rate), kind)
+        part = named.mapInPandas(_searched(block, rate, shortest), kind)
         return part if leaks is None else leaks.unionAll(part)
 
     for row in items.where("item_id is not null").distinct().toLocalIterator():
         item = normal(row["text"])
-        if len(item) < shortest:
+        if not item:
             continue
         block.append((row["item_id"], item))
         size += len(item)

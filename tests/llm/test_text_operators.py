@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -85,11 +86,39 @@ def test_leaks_within_the_budget_are_found(spark):
     changed = item.replace("quick", "quack").replace("slow", "slaw").upper()
     docs = [(1, f"before {item} after"), (2, f"x\n{changed}\ty"), (3, "nothing of the kind"), (4, None), (5, ""), (6, item[:40])]
     table = spark.createDataFrame(docs, "doc_id long, text string")
-    bench = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "short")], "item_id long, text string")
+    bench = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "short"), (10, " ")], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id, r.edits) for r in decontaminate.find_leaks(table, bench).collect()) == [(1, 7, 0), (2, 7, 2)]
     assert decontaminate.find_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_leaks_equal_a_search_at_every_place(spark):
+    pick = random.Random(7)  # made-up items: some hold one phrase several times, some are short, some share an id
+    phrase = lambda n: " ".join(pick.choice(["red", "tea", "on", "a"]) for _ in range(n))
+    items = [(i, phrase(4) + " " + phrase(12) + " " + phrase(4)) for i in range(12)] + [(20, "red tea cup"), (21, "on"), (3, phrase(15)), (4, "tea for two")]
+    items += [(30, "the same start " + phrase(14) + " the same start")]
+    docs = []
+    for i in range(250):
+        text = list(pick.choice(items)[1])
+        for _ in range(pick.randrange(5)):
+            at = pick.randrange(len(text))
+            text[at : at + pick.randrange(2)] = pick.choice(["x", "", "e"])
+        docs.append((i, phrase(pick.randrange(9)) + pick.choice([" ", "", "s"]) + "".join(text) + pick.choice([" ", "s", ". "]) + phrase(pick.randrange(9))))
+    expected = {}
+    for doc_id, raw in docs:
+        text = decontaminate.normal(raw)
+        for item_id, item in items:
+            if len(item) < 40:
+                edits = 0 if re.search(rf"(?<!\w){re.escape(item)}(?!\w)", text) else None
+            else:
+                edits = _edits(item, text)
+                edits = edits if edits <= int(len(item) * 0.05) else None
+            if edits is not None:
+                expected[doc_id, item_id] = min(edits, expected.get((doc_id, item_id), edits))
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.edits for r in found.collect()} == expected
+    assert len(expected) > 300
+
+
 def test_quality_tables_learn_a_rule_and_hold_out():
     pick = np.random.default_rng(3)
     values = pick.random((3000, len(quality.FEATURES)))
