@@ -22,11 +22,9 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The split pattern that belongs to the rank files.
@@ -37,7 +35,7 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = regex.compile(PATTERN)
 #: Pieces never reach across these units, which repeat so often that each is encoded once.
 _UNITS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-_REMEMBERED = 400_000  # entries of each half of a cache
+_REMEMBERED = 100_000  # entries of each half of a cache, of at most about 300 bytes each
 
 
 class _Recent(dict):
@@ -64,7 +62,6 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._fits = _Recent(self._fit)
         self._halves = _Recent(self._split)
@@ -187,6 +184,13 @@ def _units(rank_file: bytes) -> _Units:
     return _Units(Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}))
 
 
+@lru_cache(maxsize=2)
+def _token_table(rank_file: bytes) -> np.ndarray:
+    """Bytes of every id, without what only encoding needs."""
+    ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+    return np.array([ranks.get(i) for i in range(max(ranks) + 1)], dtype=object)
+
+
 def encode_text(rank_file: bytes, text: str | None) -> np.ndarray:
     """Token ids of one text under the vocabulary in the content of a rank file."""
     packed = _units(rank_file).packed
@@ -233,8 +237,7 @@ def decode(df: DataFrame, vocabulary_path: str, ids_column: str = "token_ids", o
     position = df.columns.index(ids_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _units(rank_file).vocabulary.tokens
-        table = np.array([tokens.get(i) for i in range(max(tokens) + 1)], dtype=object)
+        table = _token_table(rank_file)
         for batch in batches:
             texts = [b"" if ids.values is None else b"".join(table[ids.values.to_numpy()].tolist()) for ids in batch.column(position)]
             yield _with_column(batch, out, pa.array(texts, pa.binary()))
@@ -242,7 +245,25 @@ def decode(df: DataFrame, vocabulary_path: str, ids_column: str = "token_ids", o
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(out, T.BinaryType())]))
 
 
-@F.pandas_udf(T.StringType())
-def ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers, in hexadecimal."""
-    return ids.map(lambda x: hashlib.sha256(np.asarray([] if x is None else x, dtype="<u4").tobytes()).hexdigest())
+def digests(df: DataFrame, vocabulary_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Encode each whole text and decode its ids again, and return digests instead of both.
+
+    Columns: doc_id, n_tokens, ids_sha256 (of the ids as little-endian unsigned
+    32-bit integers) and decoded_sha256.  A missing text counts as an empty one.
+    One Python worker does all steps of a row, so ids never leave it.
+    """
+    with open(vocabulary_path, "rb") as file:
+        rank_file = file.read()
+    named = df.select(df[id_column].alias("doc_id"), df[text_column].alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _token_table(rank_file)
+        for batch in batches:
+            found = []
+            for text in batch.column(1):
+                ids = encode_text(rank_file, text.as_py())
+                found.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(b"".join(table[ids].tolist())).hexdigest()))
+            columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return named.mapInArrow(run, T.StructType([named.schema["doc_id"], *(T.StructField(*f) for f in (("n_tokens", T.LongType()), ("ids_sha256", T.StringType()), ("decoded_sha256", T.StringType())))]))

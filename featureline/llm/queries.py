@@ -29,11 +29,7 @@ def vocabulary_path() -> str:
 
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the text decoded from them."""
-    path = vocabulary_path()
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), path).select("doc_id", "token_ids")
-    return bpe.decode(encoded, path).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), bpe.ids_digest("token_ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    return bpe.digests(_table(spark, folder, "documents"), vocabulary_path())
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

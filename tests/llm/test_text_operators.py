@@ -1,6 +1,7 @@
 """Operators that work on one text at a time, against other implementations of the same rule."""
 
 import base64
+import hashlib
 import os
 import random
 import re
@@ -62,6 +63,17 @@ def test_round_trip_keeps_other_columns(spark):
         bpe.encode(df, path, out="ids")
 
 
+def test_digests_are_those_of_ids_and_text(spark, rank_file):
+    rows = [(1, "Hello there"), (2, None), (3, ""), (4, "漢字 'll " * 50)]
+    df = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, n_tokens int")
+    found = {r.doc_id: tuple(r)[1:] for r in bpe.digests(df, vocabulary_path()).collect()}
+    for i, text in rows:
+        ids = bpe.encode_text(rank_file, text).tolist()
+        packed = b"".join(x.to_bytes(4, "little") for x in ids)
+        assert found[i] == (len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
+    assert bpe.digests(df.limit(0), vocabulary_path()).count() == 0
+
+
 def _edits(item, text):
     row = list(range(len(item) + 1))
     best = row[-1]
