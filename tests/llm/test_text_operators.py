@@ -156,3 +156,38 @@ def test_main_text_goes_on_behind_a_long_part_left_out():
     for before, after in (("Short start.", "The rest is longer than that."), ("The first part is the longer one.", "Short end.")):
         page = f"<body><article><p>{before}</p>{advert}<p>{after}</p></article></body>"
         assert pages.main_text(page, weights) == f"{before}\n\n{after}"
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content has-sidebar">', "</div>"), ('<div class="no-sidebar">', "</div>"), ('<div class="main-content nav-open">', "</div>"),
+    ('<section id="related-work">', "</section>"), ('<form id="aspnetForm"><div class="header-wrap">', "</div></form>"), ('<div><svg class="i"/>', "</div>"),
+    ('<div><svg><path d="M0 0"/></svg>', "</div>"), ("<div><object>old</object>", "</div>"), ('<div class=wide data-x="a>b">', "</div>"),
+])
+def test_articles_stay_whatever_the_layout_is_called(before, after):
+    menu = '<nav><a href="/">Home</a> <a href="/b">About</a></nav>'
+    comments = f'<div id="comments">{"<p>I do not agree with any of this at all.</p>" * 9}</div>'
+    page = f"""<body>{menu}{before}<header class="entry-header"><h1>The headline</h1></header>
+    <p title="5" tall">First paragraph with a number of words.</p><p>Second one, which has some more.</p>{after}{{}}<footer>Foot</footer></body>"""
+    weights = {"word": 3.0, "link": 0.1, "other": -0.5}
+    text = "The headline\n\nFirst paragraph with a number of words.\n\nSecond one, which has some more."
+    assert pages.main_text(page.format(""), weights) == text
+    if "-" not in before or "has-" in before or "no-" in before:  # named after its surroundings, if at all
+        assert pages.main_text(page.format(comments), weights) == text
+
+
+def test_best_run_equals_trying_all_runs():
+    pick = random.Random(4)
+    weights = {"word": 1.0, "p": -1.3, "li": -2.2, "other": -0.7}
+    for _ in range(100):
+        parts = [(pick.choice(["p", "li", "td"]), " ".join(f"w{i}x{j}" for j in range(pick.randrange(6)))) for i in range(9)]
+        page = "".join(f"<{tag}>{words}</{tag}>" for tag, words in parts)
+        scores = [weights.get(kind, -0.7) * pages._size(kind, text) for kind, text, _, _ in pages.tokens(page)]
+        best = max((sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1)), default=0)
+        kept = pages.main_text(page, weights).split()
+        inside = [i for i, (_, text, _, _) in enumerate(pages.tokens(page)) if text and text.split()[:1] and text.split()[0] in kept]
+        assert (sum(scores[inside[0] : inside[-1] + 1]) if inside else 0) == pytest.approx(best)
+
+
+def test_pages_without_rows(spark):
+    table = spark.createDataFrame([], "page_id long, html string, text string")
+    assert pages.extract_text(table, pages.learn_weights(table)).count() == 0
