@@ -20,14 +20,16 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from featureline.llm.bpe import PATTERN
 from featureline.llm.corpus import chunked, stored
 
 PIECE = 1 << 16  # ends merged in one piece
-LINKS = 1 << 21  # links written out at once
+LINKS = 1 << 19  # links written out at once
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> np.ndarray:
@@ -62,14 +64,14 @@ class Tokens:
     """Ids and bytes of two tokenizers, given as the contents of their files."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.first = Tokenizer.from_str(byte_level.decode())
-        self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         letters = _byte_letters()
-        vocabulary = self.first.get_vocab()
+        vocabulary = Tokenizer.from_str(byte_level.decode()).get_vocab(with_added_tokens=False)
         self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            self.first_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+            self.first_bytes[i] = bytes(letters[c] for c in token)
+        ranks = {token: i for i, token in enumerate(self.first_bytes) if token and token != b"<|endoftext|>"}  # ids follow the order of merges
+        self.first = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(n[3:5], 16)]) if self.second.is_byte(i) and re.fullmatch("<0x..>", n) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.sizes = [np.array([len(x) for x in table]) for table in (self.first_bytes, self.second_bytes)]
@@ -78,7 +80,7 @@ class Tokens:
         """Ids under both, and the shared ends of the tokens; nothing where the bytes of either differ from the text."""
         empty = np.empty(0, np.int64)
         for text in texts:
-            a, b = (self.first.encode(" " + text, add_special_tokens=False).ids, self.second.encode(text, num_threads=1)) if text else ([], [])
+            a, b = (self.first.encode_ordinary(" " + text), self.second.encode(text, num_threads=1)) if text else ([], [])
             data = (" " + (text or "")).encode("utf-8", "surrogatepass")
             if not text or b"".join([self.first_bytes[i] for i in a]) != data or b"".join([self.second_bytes[i] for i in b]) != data:
                 yield empty, empty, empty
@@ -181,7 +183,7 @@ def _summarised(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
-def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_column: str = "doc_id", text_column: str = "text", chunk_bytes: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
+def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_column: str = "doc_id", text_column: str = "text", chunk_bytes: int = 4 << 20) -> tuple[DataFrame, DataFrame]:
     """Tokens of each text under both vocabularies, and the id pairs that each chunk of documents links.
 
     The first table has chunk, doc_id, a and b (ids), size_a and size_b (tokens

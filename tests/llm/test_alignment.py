@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from featureline.llm import alignment
 
@@ -22,7 +23,9 @@ def test_merging_in_pieces_finds_every_shared_end():
 def _plain(tokens, text):
     """Groups of a text as lists of ids, from the offsets where both tokenisations end."""
     sides = []
-    for ids, table in ((tokens.first.encode(" " + text, add_special_tokens=False).ids, tokens.first_bytes), (tokens.second.encode(text), tokens.second_bytes)):
+    other = Tokenizer.from_file(PATHS[0])
+    other.encode_special_tokens = True
+    for ids, table in ((other.encode(" " + text, add_special_tokens=False).ids, tokens.first_bytes), (tokens.second.encode(text), tokens.second_bytes)):
         if b"".join(table[i] for i in ids) != (" " + text).encode():
             return []
         ends, at = [], 0
