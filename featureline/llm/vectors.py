@@ -2,9 +2,13 @@
 
 Each tree splits the vectors of a label at the median of a random projection,
 again and again until a leaf is small; vectors near a median go to both sides.
-Vectors are compared within leaves only.  A pair that meets in several leaves
-counts in the first of them, so that leaves return counts and a few links rather
-than pairs.  Equal vectors take part once, with their number.
+The medians come from a bounded sample, then every vector walks down all trees
+in one pass, and only the numbers of its leaves are kept.  A leaf that is still
+large is split again in the same way.
+
+Vectors are compared within leaves only, one tree after the other.  A pair that
+meets in several leaves counts in the first of them, so that leaves return counts
+and a few links rather than pairs.  Equal vectors take part once, with their number.
 """
 
 from __future__ import annotations
@@ -20,61 +24,108 @@ from featureline.llm.components import connected
 from featureline.llm.corpus import stored
 
 LEVELS = 40
+SAMPLE = 20_000  # vectors of a label, or of a leaf to be split again, that place the medians
+PART = 50_000  # vectors that one task sends down the trees
 BLOCK = 2_000  # vectors of a leaf that one task holds
 
 
-def _projections(trees: int, seed: int):
-    """Each vector's place along every tree's direction at every level."""
-
-    @F.pandas_udf("array<double>")
-    def project(vectors: pd.Series) -> pd.Series:
-        out = [None] * len(vectors)
-        sizes = vectors.map(len).to_numpy()
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
-            units = _units(vectors.iloc[at])
-            directions = np.random.default_rng(seed).standard_normal((trees * LEVELS, size))
-            places = units @ (directions / np.linalg.norm(directions, axis=1, keepdims=True)).T
-            for i, row in zip(at, places):
-                out[i] = row
-        return pd.Series(out)
-
-    return project
-
-
 def _units(vectors: pd.Series) -> np.ndarray:
     rows = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _grown(points: DataFrame, trees: int, leaf: int, margin: float) -> DataFrame:
-    """The leaves that each vector reaches: ``leaf`` code, ``vec_id`` and the leaf's size."""
-    nodes = points.select("vec_id", "block", "places", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).withColumn("node", F.lit(1).cast("long"))
-    nodes, done = nodes.withColumn("above", F.lit(None).cast("long")), None
-    by = ["block", "tree", "node"]
-    for level in range(LEVELS):
-        place = F.element_at("places", (F.col("tree") * LEVELS + level + 1).cast("int"))
-        sizes = nodes.groupBy(by).agg(F.count("*").alias("n"), F.percentile_approx(place, 0.5, 1000).alias("middle"))
-        nodes = stored(nodes.join(sizes, by))
+class _Splits:
+    """Random directions of the splits below a node, and which vectors go to which side."""
+
+    def __init__(self, units: np.ndarray, node: int, threshold: float, seed: int):
+        self.units, self.node, self.seed = units, int(node), seed
+        self.margin = math.sqrt((2 - 2 * threshold) / units.shape[1])  # how far apart linked vectors usually lie along a direction
+
+    def places(self, tree: int, split: int, own: np.ndarray) -> np.ndarray:
+        direction = np.random.default_rng([self.seed, self.node, tree, split]).standard_normal(self.units.shape[1])
+        return self.units[own] @ (direction / np.linalg.norm(direction))
+
+    def sides(self, split: int, own: np.ndarray, places: np.ndarray, middle: float) -> list[tuple[int, np.ndarray]]:
+        return [(2 * split, own[places <= middle + self.margin]), (2 * split + 1, own[places >= middle - self.margin])]
+
+
+def _medians(trees: int, leaf: int, threshold: float, seed: int):
+    """The splits of every tree below a node, placed by a sample of its vectors."""
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        splits, found = _Splits(_units(rows["embedding"]), rows["node"].iloc[0], threshold, seed), []
+        small = max(50, leaf * len(rows) / rows["n"].iloc[0])
+        for tree in range(trees):
+            waiting = [(1, np.arange(len(rows)))]
+            while waiting:
+                split, own = waiting.pop()
+                if len(own) <= small or split >> LEVELS:
+                    continue
+                places = splits.places(tree, split, own)
+                middle = float(np.median(places))
+                sides = splits.sides(split, own, places, middle)
+                if max(len(side) for _, side in sides) < 0.9 * len(own):  # others are too close to part
+                    found.append((splits.node, tree, split, middle))
+                    waiting += sides
+        return pd.DataFrame(found, columns=["node", "tree", "split", "middle"])
+
+    return fit
+
+
+def _walk(trees: int, threshold: float, seed: int):
+    """The leaves that each vector of a part reaches below its node."""
+
+    def walk(rows: pd.DataFrame, medians: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame({"key": [], "tree": [], "node": [], "split": [], "above": []})
+        splits, found = _Splits(_units(rows["embedding"]), rows["node"].iloc[0], threshold, seed), []
+        middles = dict(zip(zip(medians["tree"], medians["split"]), medians["middle"]))
+        keys, first = rows["key"].to_numpy(), rows["tree"].iloc[0]
+        for tree in range(trees):
+            waiting = [(1, np.arange(len(rows)))]
+            while waiting:
+                split, own = waiting.pop()
+                middle = middles.get((tree, split))
+                if middle is None:
+                    found.append(pd.DataFrame({"key": keys[own], "tree": first + tree, "split": split}))
+                elif len(own):
+                    waiting += splits.sides(split, own, splits.places(tree, split, own), middle)
+        return pd.concat(found).assign(node=splits.node, above=rows["n"].iloc[0])
+
+    return walk
+
+
+def _leaves(points: DataFrame, trees: int, leaf: int, threshold: float, seed: int) -> DataFrame:
+    """The leaves that each vector reaches: ``key``, ``tree``, ``node`` and the leaf's size ``n``."""
+    code = lambda *columns: F.xxhash64(*columns).bitwiseAND((1 << 62) - 1).alias("node")
+    nodes = points.select("key", F.lit(0).alias("tree"), code("block"), F.lit(1 << 62).alias("above"))
+    done = None
+    while True:
+        nodes = stored(nodes)
+        sized = nodes.join(nodes.groupBy("node").agg(F.count("*").alias("n")), "node")
         # a node that hardly shrank holds vectors too close to part
-        full = (F.col("n") > leaf) & F.coalesce(F.col("n") < 0.9 * F.col("above"), F.lit(True))
-        ended = nodes.where(~full).select(*by, "vec_id", "n")
+        full = (F.col("n") > 2 * leaf) & (F.col("n") < 0.9 * F.col("above"))
+        ended = sized.where(~full).select("key", "tree", "node", "n")
         done = ended if done is None else done.unionAll(ended)
-        nodes = nodes.where(full)
-        if nodes.isEmpty():
-            return done
-        sides = F.array_compact(F.array(F.when(place <= F.col("middle") + margin, F.col("node") * 2), F.when(place >= F.col("middle") - margin, F.col("node") * 2 + 1)))
-        nodes = nodes.select("vec_id", "block", "places", "tree", F.explode(sides).alias("node"), F.col("n").alias("above"))
-    return done.unionAll(nodes.join(nodes.groupBy(by).agg(F.count("*").alias("n")), by).select(*by, "vec_id", "n"))
+        parts = F.ceil(F.col("n") / PART).cast("int")
+        members = sized.where(full).join(points.select("key", "embedding"), "key").withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int"))
+        drawn = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) * F.col("n") < SAMPLE * float(1 << 30)
+        medians = stored(members.where(drawn).groupBy("node").applyInPandas(_medians(trees, leaf, threshold, seed), "node long, tree int, split long, middle double"))
+        if medians.isEmpty():
+            return stored(done.unionAll(sized.where(full).select("key", "tree", "node", "n")))
+        spread = medians.join(members.select("node", F.col("part").alias("to")).distinct(), "node")
+        reached = members.groupBy("node", "part").cogroup(spread.groupBy(medians["node"], "to")).applyInPandas(
+            _walk(trees, threshold, seed), "key long, tree int, node long, split long, above long")
+        nodes, trees = reached.select("key", "tree", code("node", "tree", "split"), "above"), 1
 
 
 def _linked(threshold: float):
-    """Links of the vectors of one part of a leaf: their number, and one to the least vector of each group."""
+    """Links of the vectors of one part of a leaf: their number, and one to the first vector of each group."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["vec_id", "half"]).sort_values("vec_id", ignore_index=True)
-        ids, copies, here = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), rows["leaf"].iloc[0]
+        rows = rows.drop_duplicates(["key", "half"]).sort_values("key", ignore_index=True)
+        ids, copies, here = rows["key"].to_numpy(), rows["copies"].to_numpy(), rows["node"].iloc[0]
         units, half = _units(rows["embedding"]), rows["half"].to_numpy()
         width = max(map(len, rows["leaves"]))
         leaves = np.stack([np.pad(np.asarray(x, dtype=np.int64), (0, width - len(x)), constant_values=-1 - i) for i, x in enumerate(rows["leaves"])])
@@ -102,7 +153,7 @@ def _linked(threshold: float):
             np.minimum.at(least, b, low)
             if (before == least).all():
                 break
-        return pd.DataFrame({"vec_id": ids, "links": counts, "least": ids[least]})
+        return pd.DataFrame({"key": ids, "links": counts, "least": ids[least]})
 
     return link
 
@@ -115,31 +166,34 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str
     never share a leaf (``trees`` trades time for fewer of them).  Returns per
     row: vec_id, n_links, component_id (the least id reachable) and kept.
     Vectors that are missing, zero or hold missing or non-finite numbers, and
-    rows without a label, link with nothing; so do vectors of different lengths.
+    rows without an id or a label, link with nothing; so do vectors of different
+    lengths.  A row that repeats with its id counts once.  An id with several
+    vectors takes part with each; its rows show the most links of one of them
+    and the least group.
     """
     named = table.select(table[id_column].alias("vec_id"), table[vector_column].alias("embedding"), table[label_column].alias("label"))
     good = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    valid = named.where(F.col("label").isNotNull() & good).withColumn("block", F.struct("label", F.size("embedding").alias("size")))
-    points = stored(valid.groupBy("block", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    # an id that occurs with several vectors keeps them apart under its least one
-    points = points.dropDuplicates(["vec_id"]) if points.groupBy("vec_id").count().where("count > 1").isEmpty() else stored(points.dropDuplicates(["vec_id"]))
-    margin = math.sqrt(2 - 2 * threshold) / 8
-    placed = stored(points.select("vec_id", "block", _projections(trees, seed)("embedding").alias("places")))
-    reached = stored(_grown(placed, trees, leaf, margin).select("vec_id", "n", F.xxhash64("block", "tree", "node").bitwiseAND((1 << 62) - 1).alias("leaf")))
-    leaves = reached.groupBy("vec_id").agg(F.collect_set("leaf").alias("leaves"))
+    valid = named.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & good).select("vec_id", "embedding", F.struct("label", F.size("embedding").alias("size")).alias("block")).distinct()
+    points = stored(valid.groupBy("block", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).withColumn("key", F.monotonically_increasing_id()))
+    reached = _leaves(points, trees, leaf, threshold, seed)
+    leaves = stored(points.select("key", "embedding", "copies").join(reached.groupBy("key").agg(F.collect_set("node").alias("leaves")), "key"))
 
     # a leaf that could not be split is compared in pairs of blocks
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
+    own = F.pmod(F.xxhash64("key"), blocks).cast("int")
     parts = reached.withColumn("own", own).select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    parts = parts.select("vec_id", "leaf", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("half"))
-    compared = parts.join(points.select("vec_id", "embedding", "copies"), "vec_id").join(leaves, "vec_id")
-    links = stored(compared.groupBy("leaf", "low", "high").applyInPandas(_linked(threshold), "vec_id long, links long, least long"))
-
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    groups = connected(links.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
-    found = points.join(counts, "vec_id").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
-        "block", "embedding", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    parts = parts.select("key", "tree", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("half"))
+    links = None
+    for tree in range(trees):  # the shuffle holds the vectors of one tree at a time
+        compared = parts.where(F.col("tree") == tree).join(leaves, "key")
+        found = stored(compared.groupBy("node", "low", "high").applyInPandas(_linked(threshold), "key long, links long, least long").where("links > 0 or key <> least"))
+        links = found if links is None else links.unionAll(found)
+
+    counts = links.groupBy("key").agg(F.sum("links").alias("links"))
+    groups = stored(connected(links.select(F.col("key").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "key"))
+    least = points.join(groups, "key").groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    found = points.join(counts, "key", "left").join(groups.join(least, "component"), "key", "left").select(
+        "block", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).where("n_links > 0")
     linked = valid.join(found, ["block", "embedding"]).groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return named.select("vec_id").join(linked, "vec_id", "left").select(
