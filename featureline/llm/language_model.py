@@ -7,13 +7,18 @@ escapes to the next shorter one, where bytes already ruled out by the longer
 context take no share (symbol exclusion), down to even odds at the end.  Half a
 count of each seen byte is kept back for escapes.
 
-The trie grows with the corpus and stays a distributed table: its levels are
-aggregations of the longest contexts, probabilities pass from level to level by
-joins, and each chunk of documents receives the entries that it asked for.
+The trie grows with the corpus and stays a distributed table.  Its short levels
+are aggregations of the longest contexts, and probabilities pass from level to
+level by joins.  The long levels, which are by far the larger part, need no
+joins: the table is dealt out once by the last bytes of the context, so that
+a part holds all longer contexts with those bytes and works through them level by
+level.  Each chunk of documents receives the entries that it asked for.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -25,6 +30,8 @@ from featureline.llm.words import Words, blocks, encoded, signed
 END = b"\n"  # never part of a word
 CHUNK_BYTES = 32 << 20
 MAX_ORDER = 6
+SHORT = 3  # bytes of the contexts whose levels are joined; longer ones are worked through in parts
+PART_ROWS = 2_000_000  # trie entries of a part, about
 
 
 def _normal(texts) -> list[bytes]:
@@ -78,10 +85,10 @@ def _level(grams: DataFrame, order: int, k: int) -> DataFrame:
     return grams.groupBy(F.shiftrightunsigned("key", 8 * (order - k)).alias("key")).agg(F.sum("n").alias("n"))
 
 
-def _probabilities(grams: DataFrame, order: int) -> DataFrame:
-    """log10 probability of every (context, byte) that any text holds."""
+def _short_levels(grams: DataFrame, order: int, longest: int) -> DataFrame:
+    """Counts, and the share left to each byte by its shorter contexts, for contexts of ``longest`` bytes."""
     known = None
-    for k in range(order + 1):
+    for k in range(longest + 1):
         context = F.col("key").bitwiseAND((1 << (8 * k)) - 1)
         by = Window.partitionBy("context")
         level = _level(grams, order, k).withColumn("context", context)
@@ -101,12 +108,50 @@ def _probabilities(grams: DataFrame, order: int) -> DataFrame:
                 .otherwise(0.5 * F.col("others") / F.col("left") * F.col("up_below")),
             )
         known = level.select("key", "n", "total", "kinds", "below")
-    chance = (
-        F.when(F.col("total") == 0, F.col("below"))
-        .when(F.col("n") > 0, (F.col("n") - 0.5) / F.col("total"))
-        .otherwise(0.5 * F.col("kinds") / F.col("total") * F.col("below"))
-    )
-    return known.select("key", F.log10(chance).alias("value"))
+    return known
+
+
+def _chances(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Probability of each byte in its context, where ``total`` is what the bytes allowed there have been seen."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(total <= 0, below, np.where(n > 0, (n - 0.5) / total, 0.5 * kinds / total * below))
+
+
+def _long_levels(order: int, longest: int):
+    """log10 probability of every entry of a part, from the level of ``longest`` bytes on."""
+
+    def work(rows: pd.DataFrame, short: pd.DataFrame) -> pd.DataFrame:
+        keys = rows["key"].to_numpy(np.int64).view(np.uint64)
+        short = short.iloc[np.argsort(short["key"].to_numpy(np.int64).view(np.uint64))]
+        up_keys = short["key"].to_numpy(np.int64).view(np.uint64)
+        up_n, up_total, up_kinds, up_below = (short[c].to_numpy() for c in ("n", "total", "kinds", "below"))
+        for k in range(longest + 1, order + 1):
+            level, at = np.unique(keys >> np.uint64(8 * (order - k)), return_inverse=True)
+            n = np.bincount(at, weights=rows["n"], minlength=len(level))
+            context, _ = pd.factorize(level & np.uint64((1 << (8 * k)) - 1))
+            up = np.searchsorted(up_keys, level >> np.uint64(8))
+            sums = lambda values: np.bincount(context, weights=values)[context]
+            total, kinds = sums(n), sums(n > 0)
+            left = up_total[up] - sums(np.where(n > 0, up_n[up], 0))
+            below = _chances(up_n[up], left, up_kinds[up] - kinds, up_below[up])
+            up_keys, up_n, up_total, up_kinds, up_below = level, n, total, kinds, below
+        chance = _chances(up_n, up_total, up_kinds, up_below)
+        return pd.DataFrame({"key": rows["key"], "value": np.log10(chance)[np.searchsorted(up_keys, keys)]})
+
+    return work
+
+
+def _probabilities(grams: DataFrame, order: int) -> DataFrame:
+    """log10 probability of every (context, byte) that any text holds."""
+    longest = min(order, SHORT)
+    known = _short_levels(grams, order, longest)
+    parts = max(1, math.ceil(grams.count() / PART_ROWS))
+
+    def dealt(entries: DataFrame, bytes_held: int) -> DataFrame:
+        recent = F.shiftrightunsigned("key", 8 * (bytes_held - longest)).bitwiseAND((1 << (8 * longest)) - 1)
+        return entries.withColumn("part", F.pmod(F.xxhash64(recent), F.lit(parts)).cast("int")).groupBy("part")
+
+    return dealt(grams, order).cogroup(dealt(known, longest)).applyInPandas(_long_levels(order, longest), "key long, value double")
 
 
 def _summed(order: int):
@@ -152,7 +197,7 @@ def score_texts(docs: DataFrame, train, id_column: str = "doc_id", text_column:
     asked = "chunk int, key long, n long"
     grams = stored(rows.groupBy("chunk").applyInPandas(_asked(order, words=False), asked))
     totals = stored(grams.groupBy("key").agg(F.sum("n").alias("n")))
-    gram_answers = grams.join(_probabilities(totals, order), "key").select("chunk", "key", "value", F.lit(False).alias("word"))
+    gram_answers = grams.join(stored(_probabilities(totals, order)), "key").select("chunk", "key", "value", F.lit(False).alias("word"))
 
     words = rows.groupBy("chunk").applyInPandas(_asked(order, words=True), asked)
     words = stored(words.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).withColumn(
