@@ -122,3 +122,49 @@ def test_current_table_ignores_an_uncommitted_snapshot(spark, sf0001, scratch):
     )
     assert table.latest_snapshot().startswith("v00000000-")
     assert sorted(map(str, table.read().collect())) == before
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    table = CurrentTable(spark, os.path.join(scratch, "current"), key="id", order=["at"], columns=["id", "at", "name"], buckets=8)
+    columns = "id long, at int, name string"
+    table.merge(spark.createDataFrame([(i, 1, f"n{i}") for i in range(200)] + [(None, 1, "no id")], columns))
+    before, files = table.bucket_folders(), {p: os.path.getmtime(p) for p in _files(scratch)}
+    assert len(before) == 8
+
+    # a later version, an outdated one and a repeated row, all of one key
+    table.merge(spark.createDataFrame([(7, 3, "new"), (7, 0, "old"), (7, 3, "new")], columns))
+    after = table.bucket_folders()
+    assert sum(after[b] != before[b] for b in before) == 1
+    assert all(os.path.getmtime(p) == t for p, t in files.items())
+    written = [p for p in _files(scratch) if p not in files and f"{os.sep}files{os.sep}" in p and p.endswith(".parquet")]
+    assert spark.read.parquet(*written).count() < 60
+
+    expected = {i: (1, f"n{i}") for i in range(200)} | {7: (3, "new"), None: (1, "no id")}
+    rows = table.read().collect()
+    assert len(rows) == 201 and {r.id: (r.at, r.name) for r in rows} == expected
+
+
+def test_merge_stopped_before_its_snapshot_changes_nothing(spark, scratch, monkeypatch):
+    path, columns = os.path.join(scratch, "current"), "id long, at int"
+    make = lambda **options: CurrentTable(spark, path, key="id", order=["at"], columns=["id", "at"], **options)
+    make(buckets=4).merge(spark.createDataFrame([(1, 1), (2, 1)], columns))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(spark, "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            make().merge(spark.range(1, 2).selectExpr("id", "9 as at"))
+    assert sorted(map(tuple, make().read().collect())) == [(1, 1), (2, 1)]
+    make(buckets=50).merge(spark.createDataFrame([(2, 2), (3, 1)], columns))  # the stored number of buckets counts
+    assert sorted(map(tuple, make().read().collect())) == [(1, 1), (2, 2), (3, 1)]
+    assert max(make().bucket_folders()) < 4
+
+
+def test_merge_of_nothing(spark, scratch):
+    table = CurrentTable(spark, os.path.join(scratch, "current"), key="id", order=["at"], columns=["id", "at"])
+    table.merge(spark.createDataFrame([], "id long, at int"))
+    assert table.read().schema.simpleString() == "struct<id:bigint,at:int>" and table.read().count() == 0
+    table.merge(spark.createDataFrame([(5, 1)], "id long, at int"))
+    assert [tuple(r) for r in table.read().collect()] == [(5, 1)]
+
+
+def _files(folder):
+    return [os.path.join(at, name) for at, _, names in os.walk(folder) for name in names]
