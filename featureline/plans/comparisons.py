@@ -7,12 +7,11 @@ few distinct values, so every measure is read from counts per score and label.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureline.functions.columns import key_hash
+from featureline.functions.columns import band, key_hash, missing_or_sentinel, usable_value
 from featureline.operators.evaluate import probability_report
 from featureline.operators.model import LogisticFit, feature_cells, newton_by_group
 from featureline.operators.validate import valid_rows
@@ -53,31 +52,69 @@ def release_gate(spark: SparkSession, folder: str, output: str | None = None) ->
     return spark.createDataFrame(rows, "model string, rows bigint, log_loss double, roc_auc double, released boolean")
 
 
+def _calendar_month(moment: str) -> Column:
+    """First day of the month (UTC) of a timestamp column."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+    return F.trunc(day, "month")
+
+
+def _banded_counts(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rows per combination of ``by``, category and bands, with what a mean age needs; missing ages have no band yet."""
+    age = F.col(SPEC.age).cast("double")
+    usable = usable_value(age, SPEC.sentinel)
+    missing = missing_or_sentinel(age, SPEC.sentinel)
+    columns = [SPEC.category, missing.alias("no_age"), F.when(~missing, band(age, SPEC.age_edges)).alias(SPEC.age_band), band(SPEC.fare, SPEC.fare_edges).alias(SPEC.fare_band)]
+    return rows.groupBy(*by, *columns).agg(F.count("*").alias("rows"), F.sum(usable).alias("age_sum"), F.count(usable).alias("ages"))
+
+
 def monthly_retraining_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Score each month's requests with the model known when the month began, against later outcomes.
 
     One model is fitted per calendar month (UTC) of requests, on the passengers loaded before it.
+    The manifest and the requests are each read once and reduced to counts per month and
+    combination of bands; every month's index, mean age, fit and measures come from those counts.
     """
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("requested_at") / 86_400_000_000).cast("int"))
-    requests = jobs.distinct_requests(spark, folder, [*REQUEST_COLUMNS, "requested_at"]).withColumn("month", F.trunc(day, "month"))
-    known = jobs.latest_outcome(spark, folder).where(F.col("outcome").isin(0, 1))
-    rows = []
-    for month, asked in sorted(tuple(r) for r in requests.groupBy("month").count().collect()):
-        begin = int(datetime(month.year, month.month, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
-        earlier = tables.passengers(spark, folder).where(F.col("loaded_at") < F.timestamp_micros(F.lit(begin)))
-        prepared = fp.prepare(earlier, SPEC)
-        cells = fp.train_cells(fp.split_features(prepared, "train", SPEC), SPEC)
-        labels = {r[0]: r[1] for r in cells.groupBy(SPEC.label).agg(F.sum("rows")).collect()}
-        report = (0, None, None)
-        if len(labels) == 2:
-            mean = (prepared.fitted_means or {r["split"]: r["mean"] for r in fp.add_features(prepared, SPEC)[1].collect()}).get("train")
-            model = stored_model.ScoringModel(prepared.vocabulary, mean, fp.fit_on_cells(cells, SPEC))
-            reported = requests.where(F.col("month") == F.lit(month)).join(known, "PassengerId")
-            report = probability_report(stored_model.score_columns(reported, model), "outcome", "probability")
-        rows.append((month, sum(labels.values()), asked, *report))
-    return spark.createDataFrame(
-        rows, "month date, train_rows bigint, requests bigint, evaluated bigint, log_loss double, roc_auc double"
+    known = jobs.latest_outcome(spark, folder).where(F.col("outcome").isin(0, 1)).select("PassengerId", "outcome")
+    requests = jobs.distinct_requests(spark, folder, [*REQUEST_COLUMNS, "requested_at"]).withColumn("month", _calendar_month("requested_at"))
+    asked = freeze(_banded_counts(requests.join(known, "PassengerId", "left"), ["month", "outcome"]))
+    months = [F.lit(r.month) for r in asked.select("month").distinct().collect() if r.month]
+
+    passengers = fp.with_split(valid_rows(tables.passengers(spark, folder), SPEC), SPEC).withColumn("loaded", _calendar_month("loaded_at"))
+    loads = _banded_counts(passengers, ["loaded", "split", SPEC.label])
+    later = F.filter(F.array(*months).cast("array<date>"), lambda month: month > F.col("loaded"))
+    known_then = loads.withColumn("month", F.explode(later)).groupBy("month", *[c for c in loads.columns if c not in ("loaded", "rows", "age_sum", "ages")])
+    known_then = freeze(known_then.agg(*[F.sum(c).alias(c) for c in ("rows", "age_sum", "ages")]))
+
+    seen = known_then.where(F.col(SPEC.category).isNotNull()).groupBy("month", SPEC.category).agg(F.sum("rows").alias("seen"))
+    rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("seen"), SPEC.category)) - 1
+    index = seen.select("month", SPEC.category, rank.cast("double").alias(SPEC.category_indexed))
+    train = known_then.where("split = 'train'")
+    means = train.groupBy("month").agg(F.try_divide(F.sum("age_sum"), F.sum("ages")).alias("mean"))
+
+    def with_features(counts: DataFrame) -> DataFrame:
+        age_band = F.when(F.col("no_age"), band("mean", SPEC.age_edges)).otherwise(F.col(SPEC.age_band))
+        return counts.join(index, ["month", SPEC.category], "left").join(means, "month", "left").withColumn(SPEC.age_band, age_band)
+
+    cells = with_features(train)
+    cells = cells.where(fp.complete_rows(cells, SPEC)).groupBy("month", *SPEC.features, SPEC.label).agg(F.sum("rows").alias("rows"))
+    fits = cells.groupBy("month").applyInPandas(newton_by_group(SPEC.features, SPEC.label, "month"), "month date, term string, estimate double, rows bigint")
+    terms = ["intercept", *SPEC.features]
+    models = freeze(fits.groupBy("month").agg(F.max("rows").alias("train_rows"), *[F.max(F.when(F.col("term") == t, F.col("estimate"))).alias(f"b_{t}") for t in terms]))
+
+    margin = sum((F.col(f"b_{t}") * F.col(t) for t in SPEC.features), F.col("b_intercept"))
+    scored = with_features(asked).join(models, "month").withColumn("p", 1 / (1 + F.exp(-margin)))
+    # a month whose train rows have one label only has no estimates
+    scores = scored.where("outcome is not null and p is not null and not isnan(p)").groupBy("month", "p").agg(
+        F.sum(F.when(F.col("outcome") == 1, F.col("rows")).otherwise(0)).alias("pos"), F.sum(F.when(F.col("outcome") == 0, F.col("rows")).otherwise(0)).alias("neg"))
+    below = F.sum("neg").over(Window.partitionBy("month").orderBy("p")) - F.col("neg") / 2
+    measures = scores.withColumn("below", below).groupBy("month").agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("evaluated"),
+        (F.sum(-F.col("pos") * F.log("p") - F.col("neg") * F.log1p(-F.col("p"))) / F.sum(F.col("pos") + F.col("neg"))).alias("log_loss"),
+        F.try_divide(F.sum(F.col("pos") * F.col("below")), (F.sum("pos") * F.sum("neg")).cast("double")).alias("roc_auc"),
     )
+    totals = asked.where("month is not null").groupBy("month").agg(F.sum("rows").alias("requests"))
+    return totals.join(models, "month", "left").join(measures, "month", "left").select(
+        "month", F.coalesce("train_rows", F.lit(0)).alias("train_rows"), "requests", F.coalesce("evaluated", F.lit(0)).alias("evaluated"), "log_loss", "roc_auc")
 
 
 def compare_feature_sets(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
