@@ -133,6 +133,21 @@ def test_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(201, 206))
 
 
+def test_vectors_with_repeated_ids(spark):
+    v, w = [1.0, 0.0], [0.0, 1.0]
+    rows = [(1, v, 0), (1, v, 0), (2, v, 0), (3, w, 0), (3, v, 0), (4, w, 1), (None, v, 0)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(found) == len(rows)
+    assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4), (None, 0, None)}
+
+
+def test_language_model_in_many_parts(documents, monkeypatch):
+    score = lambda: {r.doc_id: r.score for r in language_model.score_texts(documents, F.col("doc_id") % 3 != 0).collect()}
+    whole = score()
+    monkeypatch.setattr(language_model, "PART_ROWS", 50)
+    assert score() == pytest.approx(whole)
+
+
 def test_chats(spark):
     # made-up chat turns
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (3, 0, "user", "hi"), (3, 1, "assistant", "hello"),
