@@ -98,7 +98,8 @@ def _pairs(lines: DataFrame, percent: int) -> DataFrame:
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Places of the lines whose pair reaches the similarity, found by comparing whole word sets."""
     places = pairs.select(*AT).unionAll(pairs.select("doc_id_e", "line_no_e")).distinct()
-    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    # once written, its size is known, and a small table is sent to the texts instead of shuffling them
+    wanted = stored(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
     lines = texts.join(wanted, "doc_id").select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     sets = stored(lines.where(F.array_contains("wanted", F.col("line_no"))).select(*AT, _hashes(F.col("line")).alias("words")).distinct())
     others = sets.select(F.col("doc_id").alias("doc_id_e"), F.col("line_no").alias("line_no_e"), F.col("words").alias("others"))
