@@ -46,6 +46,16 @@ def test_sorting_survives_hashes_that_collide(monkeypatch):
     assert [data[i : i + 4].tobytes() for i in order] == sorted(data[i : i + 4].tobytes() for i in range(8)) and equal.sum() == 4
 
 
+def test_sketch_holds_each_stretch_once_with_its_least_document():
+    text = "".join(random.Random(5).choices("abcdef", k=400))
+    rows = pd.DataFrame({"chunk": 3, "doc_id": [9, 4, 7, 7], "text": [text, text, "z" * 60, "z" * 60]})
+    sketch = suffixes._sketched(50)(rows)
+    assert sketch["stretch"].is_unique and len(sketch) > 5
+    assert set(zip(sketch["doc"], sketch["several"])) == {(4, True), (7, False)}
+    assert (sketch["anchor"] % (1 << 24) == 0).all()
+    assert suffixes._sketched(50)(rows.assign(text="short")).empty
+
+
 def test_removed_bytes_equal_trying_every_window(spark):
     pick = random.Random(12)  # made-up texts that share passages, repeat within themselves, or hold one letter only
     some = lambda n: "".join(pick.choice("abcdé \n") for _ in range(n))
