@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,13 +28,9 @@ from pyspark.sql import types as T
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Code points that Unicode calls white space.
-SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 _PIECES = regex.compile(PATTERN)
-#: Pieces never reach across these units, which repeat so often that each is encoded once.
-_UNITS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-_REMEMBERED = 100_000  # entries of each half of a cache, of at most about 300 bytes each
+_REMEMBERED = 250_000  # entries of each half of a cache, of about 150 bytes each and at most 300
 
 
 class _Recent(dict):
@@ -48,7 +43,7 @@ class _Recent(dict):
         value = self.older.get(key)
         if value is None:
             value = self.make(key)
-            if len(key) > 100:
+            if isinstance(key, str) and len(key) > 100:
                 return value
         if len(self) >= _REMEMBERED:
             self.older = dict(self)
@@ -62,12 +57,14 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.start = max(ranks.values()) + 1  # stands for the token before the first
+        self.tokens = {rank: token for token, rank in ranks.items()} | {self.start: b""}
         self.longest = max(map(len, ranks))
-        self._fits = _Recent(self._fit)
+        self._fits = _Recent(lambda pair: self._fit((self.tokens[pair >> 32], self.tokens[pair & 0xFFFFFFFF])))
         self._halves = _Recent(self._split)
         self._matches = ahocorasick.Automaton()
-        for token in ranks:
-            self._matches.add_word(token.decode("latin-1"), token)
+        for token, rank in ranks.items():
+            self._matches.add_word(token.decode("latin-1"), (len(token), rank))
         self._matches.make_automaton()
 
     def _merged(self, data: bytes, fewest: int = 1) -> list[bytes]:
@@ -103,12 +100,12 @@ class Vocabulary:
                 limit, right = ranks[right] + 1, self._halves[right][0]
         return False
 
-    def last_token(self, data: bytes, end: int, last: list[bytes]) -> bytes:
+    def last_token(self, data: bytes, end: int, last: list[int]) -> int:
         """The token that ends the encoding of ``data[:end]``, given those of all shorter prefixes."""
         ranks, fits = self.ranks, self._fits
         for start in range(max(0, end - self.longest), end):
-            token = data[start:end]
-            if token in ranks and fits[last[start], token]:
+            token = ranks.get(data[start:end])
+            if token is not None and fits[last[start] << 32 | token]:
                 return token
         raise ValueError("the vocabulary lacks a single byte")
 
@@ -117,20 +114,19 @@ class Vocabulary:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        fits, last = self._fits, [b""] * (len(piece) + 1)
-        for at, token in self._matches.iter(piece.decode("latin-1")):
-            if not last[at + 1] and fits[last[at + 1 - len(token)], token]:
+        fits, last = self._fits, [self.start] + [None] * len(piece)
+        for at, (length, token) in self._matches.iter(piece.decode("latin-1")):
+            if last[at + 1] is None and fits[last[at + 1 - length] << 32 | token]:
                 last[at + 1] = token
-        return [self.ranks[token] for token in _walked(last)]
+        return self.walked(last)
 
-
-def _walked(last: list[bytes]) -> list[bytes]:
-    """The tokens of the longest prefix, read backwards from its last one."""
-    found, end = [], len(last) - 1
-    while end:
-        found.append(last[end])
-        end -= len(last[end])
-    return found[::-1]
+    def walked(self, last: list[int]) -> list[int]:
+        """The tokens of the longest prefix, read backwards from its last one."""
+        tokens, found, end = self.tokens, [], len(last) - 1
+        while end:
+            found.append(last[end])
+            end -= len(tokens[last[end]])
+        return found[::-1]
 
 
 class PrefixEncoding:
@@ -138,7 +134,7 @@ class PrefixEncoding:
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
         self.vocabulary, self.data = vocabulary, b""
-        self.last: list[bytes] = [b""]
+        self.last = [vocabulary.start]
         self.append(data)
 
     def append(self, data: bytes) -> None:
@@ -163,25 +159,23 @@ class PrefixEncoding:
         return len(self.data) - start
 
     def tokens(self) -> list[bytes]:
-        return _walked(self.last)
+        return [self.vocabulary.tokens[token] for token in self.vocabulary.walked(self.last)]
 
 
-class _Units:
-    """Ids of each unit of text, packed as little-endian 32-bit integers."""
+class _Pieces:
+    """Ids of each piece of text, packed as little-endian 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.packed = vocabulary, _Recent(self._pack)
 
-    def _pack(self, unit: str) -> bytes:
-        ids: list[int] = []
-        for piece in _PIECES.findall(unit):
-            ids += self.vocabulary.encode(piece.encode("utf-8", "surrogatepass"))
+    def _pack(self, piece: str) -> bytes:
+        ids = self.vocabulary.encode(piece.encode("utf-8", "surrogatepass"))
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
-def _units(rank_file: bytes) -> _Units:
-    return _Units(Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}))
+def _units(rank_file: bytes) -> _Pieces:
+    return _Pieces(Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}))
 
 
 @lru_cache(maxsize=2)
@@ -194,7 +188,7 @@ def _token_table(rank_file: bytes) -> np.ndarray:
 def encode_text(rank_file: bytes, text: str | None) -> np.ndarray:
     """Token ids of one text under the vocabulary in the content of a rank file."""
     packed = _units(rank_file).packed
-    return np.frombuffer(b"".join([packed[u] for u in _UNITS.findall(text or "")]), dtype="<u4")
+    return np.frombuffer(b"".join([packed[u] for u in _PIECES.findall(text or "")]), dtype="<u4")
 
 
 def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:

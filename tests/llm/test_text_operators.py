@@ -35,6 +35,14 @@ def test_encoding_equals_tiktoken(rank_file):
         assert bpe.encode_text(rank_file, text).tolist() == other.encode_ordinary(text)
 
 
+def test_a_word_is_encoded_once_whatever_follows_it(rank_file, monkeypatch):
+    encoded, encode = [], bpe.Vocabulary.encode
+    monkeypatch.setattr(bpe.Vocabulary, "encode", lambda self, piece: encoded.append(piece) or encode(self, piece))
+    bpe._units.cache_clear()
+    bpe.encode_text(rank_file, "a zyxwvut, a zyxwvut. a zyxwvut! (a zyxwvut)")
+    assert encoded.count(b" zyxwvut") == 1
+
+
 def test_neighbours_fit_when_merging_them_gives_them_back(rank_file):
     vocabulary = bpe._units(rank_file).vocabulary
     tokens = sorted(vocabulary.ranks)[::97]
