@@ -1,15 +1,17 @@
 """Removal of text lines that repeat or nearly repeat an earlier line.
 
-An exact set-similarity join over the words of each line.  Words are ordered by
-how rare they are.  Two lines whose word sets reach the similarity then have two
-neighbouring words in common, with none between them in either line, near the
-start of that order: each word that only one of them holds parts one such pair.
-Those pairs of words form the index.  Few lines share one by chance, so what
-meets in it grows about as the text does.  Lines that meet must also agree in
-length and in a summary of their words before their sets are compared exactly.
-
-The index is built one part after another and holds no text.  Only the lines of
-candidate pairs are read again, so the tables written on the way stay small.
+An exact set-similarity join over the words of each line.  Words are put in one
+order, the longest first, as long words are rare.  Two lines whose word sets
+reach the similarity then have two neighbouring words in common, with none
+between them in either line, near the start of that order: each word that only
+one of them holds parts one such pair.  Those pairs of words form the index.
+Lines that meet in it must also agree in length and in a summary of their words
+before their sets are compared exactly.
+
+Every line is compared with the first one of each list of the index.  Lists are
+never multiplied out: for the lines left over, semi joins ask whether an earlier
+line of a list is similar, and stop at the first that is.  The index is built
+one part after another and holds no text.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 
 from featureline.llm.corpus import stored
 
-CELL_BITS = 17  # word frequencies are kept for so many groups of words, a byte each
-PARTS = 4  # the index is built in so many parts, of which one at a time takes up disk
+PARTS = 3  # the index is built in so many parts, of which one at a time takes up disk
 GAPS = r"[\t-\r ]+"
 AT = ["doc_id", "line_no"]
 SUMMARY = ["low", "high"]
+FIELDS = [*AT, "size", *SUMMARY]
 
 
 def _words(text: Column) -> Column:
@@ -33,27 +35,18 @@ def _words(text: Column) -> Column:
     return F.when(text.rlike(r"[\t-\r]"), F.split(text, GAPS)).otherwise(F.split(text, " "))
 
 
-def _hashes(line: Column) -> Column:
-    """64-bit keys of the different words of a line."""
-    return F.array_distinct(F.array_remove(F.transform(_words(line), lambda w: F.xxhash64(w)), F.xxhash64(F.lit(""))))
+def _key(word: Column) -> Column:
+    """A number for a word, smaller the longer it is: 7 bits for the length, 56 of a hash."""
+    return F.shiftleft((127 - F.least(F.octet_length(word), F.lit(127))).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
 
-def _cell(word: Column) -> Column:
-    return word.bitwiseAND((1 << CELL_BITS) - 1).cast("int")
-
-
-def _rarity(texts: DataFrame) -> bytes:
-    """A character per cell, later in the alphabet the more often its words occur."""
-    words = texts.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
-    levels = bytearray(b"!" * (1 << CELL_BITS))
-    for cell, level in counts.select("cell", F.floor(2 * F.log2("count"))).collect():
-        levels[cell] += level
-    return bytes(levels)
+def _keys(line: Column) -> Column:
+    """Keys of the different words of a line."""
+    return F.array_distinct(F.array_remove(F.transform(_words(line), _key), _key(F.lit(""))))
 
 
 def _leading(size: Column, percent: int) -> Column:
-    """How many of its rarest words a line needs in the index to meet every similar line.
+    """How many of its first words a line needs in the index to meet every similar line.
 
     Of sets with ``size`` and ``percent`` hundredths of that many words, each word
     in only one of them parts a pair of neighbours, and those of the longer line
@@ -91,41 +84,53 @@ def _possible(percent: int) -> Column:
     )
 
 
-def _pairs(lines: DataFrame, percent: int) -> DataFrame:
-    return stored(lines.where(_possible(percent)).select(*AT, "doc_id_e", "line_no_e").distinct())
+def _enough(percent: int) -> Column:
+    """Whether the word sets of a line and an earlier one reach the similarity."""
+    shared = F.size(F.array_intersect("words", "words_e"))
+    return shared * (100 + percent) >= percent * (F.size("words") + F.size("words_e"))
+
+
+def _earlier(lines: DataFrame) -> DataFrame:
+    """The lines under the names that the earlier one has in a comparison."""
+    return lines.select(*(F.col(c).alias(f"{c}_e") for c in lines.columns))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Places of the lines whose pair reaches the similarity, found by comparing whole word sets."""
-    places = pairs.select(*AT).unionAll(pairs.select("doc_id_e", "line_no_e")).distinct()
-    # once written, its size is known, and a small table is sent to the texts instead of shuffling them
-    wanted = stored(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
-    lines = texts.join(wanted, "doc_id").select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    sets = stored(lines.where(F.array_contains("wanted", F.col("line_no"))).select(*AT, _hashes(F.col("line")).alias("words")).distinct())
-    others = sets.select(F.col("doc_id").alias("doc_id_e"), F.col("line_no").alias("line_no_e"), F.col("words").alias("others"))
-    shared = F.size(F.array_intersect("words", "others"))
-    enough = shared * (100 + percent) >= percent * (F.size("words") + F.size("others"))
-    return stored(pairs.join(sets, AT).join(others, ["doc_id_e", "line_no_e"]).where(enough).select(*AT).distinct())
+def _word_sets(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Keys of all words of the lines at these places."""
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    lines = texts.join(wanted.hint("merge"), "doc_id").select("wanted", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return stored(lines.where(F.array_contains("wanted", F.col("line_no"))).select(*AT, _keys(F.col("line")).alias("words")).distinct())
 
 
 def _near(first: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Places of the different lines that are similar to an earlier one."""
-    names = [*AT, "size", *SUMMARY]
     index = first.select("at.*", "line.size", *(f"line.{b}" for b in SUMMARY), F.explode(_entries(F.col("line.words"), percent)).alias("entry"))
     same = Window.partitionBy("entry").orderBy(*AT).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = [F.first(F.struct(*names)).over(same).alias("head"), F.last(F.struct(*AT)).over(same).alias("tail")]
-    met = []  # lines that share an entry with others, each with the first of them
+    met = []  # lines with the first of their list if it may be similar, and whole lists of more than two
     for part in range(PARTS):
-        lists = index.where(F.pmod("entry", F.lit(PARTS)) == part).select("*", *ends)
-        met.append(stored(lists.where("struct(head.doc_id, head.line_no) <> tail").drop("tail")))
-    # most repeats match the first line of one of their lists; only the others meet whole lists
-    heads = reduce(DataFrame.unionAll, met).select(*names, *(F.col("head")[c].alias(f"{c}_e") for c in names))
-    near = _similar(_pairs(heads, percent), texts, percent)
-    rest = []
-    for lists in met:
-        earlier = lists.select("entry", *(F.col(c).alias(f"{c}_e") for c in names))
-        rest.append(_pairs(lists.drop("head").join(near, AT, "left_anti").join(earlier, "entry"), percent))
-    return near.unionAll(_similar(reduce(DataFrame.unionAll, rest).distinct(), texts, percent))
+        lists = index.where(F.pmod("entry", F.lit(PARTS)) == part)
+        lists = lists.select("*", F.first(F.struct(*FIELDS)).over(same).alias("first"), F.count("*").over(same).alias("n")).where("n > 1")
+        lists = lists.select("entry", *FIELDS, "n", *(F.col("first")[c].alias(f"{c}_e") for c in FIELDS))
+        head = F.when(_possible(percent), F.struct(*(F.col(f"{c}_e") for c in AT)))
+        met.append(stored(lists.select("entry", *FIELDS, (F.col("n") > 2).alias("more"), head.alias("head")).where("more or head is not null")))
+    met = reduce(DataFrame.unionAll, met)
+    pairs = stored(met.where("head is not null").select(*AT, "head.*").distinct())
+
+    # entries of lines to which an earlier one of the same list may be similar, and of those earlier ones
+    lists = met.where("more").select("entry", *FIELDS)
+    meet = (F.col("entry") == F.col("entry_e")) & _possible(percent)
+    late = stored(lists.join(_earlier(lists), meet, "left_semi"))
+    early = stored(_earlier(lists).join(late, meet, "left_semi"))
+
+    places = [late.select(*AT), early.select(*(f"{c}_e" for c in AT)), pairs.select(*AT), pairs.select(*(f"{c}_e" for c in AT))]
+    sets = _word_sets(reduce(DataFrame.unionAll, places).distinct(), texts)
+    sets_e = _earlier(sets)
+    near = stored(pairs.join(sets, AT).join(sets_e, [f"{c}_e" for c in AT]).where(_enough(percent)).select(*AT).distinct())
+
+    # most repeats match the first line of one of their lists; only the others are compared with whole lists
+    late = stored(late.join(near, AT, "left_anti"))
+    early = early.join(late, meet, "left_semi").join(sets_e, [f"{c}_e" for c in AT])
+    return near.unionAll(late.join(sets, AT).join(early, meet & _enough(percent), "left_semi").select(*AT).distinct())
 
 
 def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, min_words: int = 1) -> DataFrame:
@@ -141,25 +146,21 @@ def dedup_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     if "n_lines_removed" in docs.columns:
         raise ValueError("the table already has a column n_lines_removed")
     texts = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text")).where("text is not null and doc_id is not null")
-    levels = F.lit(_rarity(texts))
 
-    # one row per different line: where it comes first, how many copies it has, and its rarest words
+    # one row per different line: where it comes first, how many copies it has, and its first words
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.length("line") >= 2 * min_words - 1)
     key = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")]
-    hashed = lines.select(*AT, *key, _hashes(F.col("line")).alias("hashes"))
-    # the level above 56 bits of the key: sorting the numbers sorts the words by rarity
-    level = lambda h: F.ascii(F.substring(levels, _cell(h) + 1, F.lit(1)).cast("string")).cast("long")
-    ranked = F.sort_array(F.transform("hashes", lambda h: F.shiftleft(level(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))))
-    size = F.size("hashes")
-    first_words = F.transform(F.slice(ranked, 1, _leading(size, percent)), lambda w: F.hash(w))
-    hashed = hashed.select(F.struct(*AT).alias("at"), "key", "key2", F.struct(size.alias("size"), *_summary(F.col("hashes")), first_words.alias("words")).alias("line"))
-    first = stored(hashed.groupBy("key", "key2").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("line").alias("line")).where(F.col("line.size") >= min_words))
+    keyed = lines.select(*AT, *key, F.sort_array(_keys(F.col("line"))).alias("words"))
+    size = F.size("words")
+    first_words = F.transform(F.slice("words", 1, _leading(size, percent)), lambda w: F.hash(w))
+    keyed = keyed.select(F.struct(*AT).alias("at"), "key", "key2", F.struct(size.alias("size"), *_summary(F.col("words")), first_words.alias("words")).alias("line"))
+    first = stored(keyed.groupBy("key", "key2").agg(F.min("at").alias("at"), F.count("*").alias("copies"), F.first("line").alias("line")).where(F.col("line.size") >= min_words))
 
     near = _near(first, texts, percent).select(F.struct(*AT).alias("at"), F.lit(True).alias("near"))
     dropped = first.select("at", "copies", "key", "key2").join(near, "at", "left").where("near or copies > 1")
     places = lines.select(F.struct(*AT).alias("place"), *key).join(dropped, ["key", "key2"]).where("near or place <> at")
     gone = stored(places.groupBy(F.col("place.doc_id").alias("_id")).agg(F.collect_set("place.line_no").alias("_gone")))
-    joined = docs.join(gone, docs[id_column] == gone["_id"], "left")
+    joined = docs.join(gone.hint("merge"), docs[id_column] == gone["_id"], "left")
     kept = F.array_join(F.filter(F.split(docs[text_column], "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     removed = F.when(docs[text_column].isNull(), 0).otherwise(F.coalesce(F.size("_gone"), F.lit(0)))
     return joined.select(

@@ -105,6 +105,19 @@ def test_long_lines_with_nothing_in_common_are_not_compared(spark, monkeypatch):
     assert sum(df.count() for df in pairs if "doc_id_e" in df.columns) < len(rows)
 
 
+def test_many_similar_lines_behind_others_are_not_compared_in_pairs(spark, monkeypatch):
+    # made-up lines: 300 nearly equal ones, and before them one with each two of their words
+    words, short = ["w" * (6 + i) for i in range(20)], "of to in"
+    texts = [f"{a} {b} {short}" for i, a in enumerate(words) for b in words[:i]]
+    before, written = len(texts), []
+    texts += [f"{' '.join(words)} {short} n{i}" for i in range(300)]
+    write = lines.stored
+    monkeypatch.setattr(lines, "stored", lambda df: written.append(write(df)) or written[-1])
+    found = lines.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("n_lines_removed > 0").collect()} == set(range(before + 1, len(texts)))
+    assert sum(df.count() for df in written if "doc_id_e" in df.columns) < 40 * len(texts)
+
+
 def _log_chance(text, counts, order):
     """log10 probability of a text by walking from the longest context to the shortest."""
     padded, total = b"\n" * order + text, 0.0
