@@ -6,30 +6,42 @@ diagonals across the merge, placed by binary search, cut it into pieces of equal
 work that need nothing from each other.  Each piece reports the ends that both
 lists hold, and what lies between neighbouring pieces is joined afterwards.
 
+No token of either vocabulary reaches from the end of a word into the space behind
+it, so a text's tokens are those of its words, and a chunk of documents encodes each
+different word once.
+
 All tokens of a group are linked with each other.  How many documents link two
 ids is counted over the corpus, and each chunk of documents asks for its own pairs.
+Tokens take more room than the texts, so they are stored in buckets of chunks, and
+the counts come to them instead of a shuffle of all tokens.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from featureline.llm.bpe import PATTERN
-from featureline.llm.corpus import chunked, stored
+from featureline.llm.corpus import chunked, stored, stored_in_buckets
 
 PIECE = 1 << 16  # ends merged in one piece
 LINKS = 1 << 19  # links written out at once
+WORDS = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")  # cuts a text before each space that follows something else than white space
+RUN = 200  # words encoded at once
+BATCH_ROWS = 200  # texts cut into words, or handed on, at once
+COLUMNS = ["a", "b", "size_a", "size_b"]
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> np.ndarray:
@@ -66,7 +78,7 @@ class Tokens:
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         letters = _byte_letters()
-        vocabulary = Tokenizer.from_str(byte_level.decode()).get_vocab(with_added_tokens=False)
+        vocabulary = json.loads(byte_level)["model"]["vocab"]
         self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.first_bytes[i] = bytes(letters[c] for c in token)
@@ -75,18 +87,65 @@ class Tokens:
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(n[3:5], 16)]) if self.second.is_byte(i) and re.fullmatch("<0x..>", n) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.sizes = [np.array([len(x) for x in table]) for table in (self.first_bytes, self.second_bytes)]
-
-    def both(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Ids under both, and the shared ends of the tokens; nothing where the bytes of either differ from the text."""
-        empty = np.empty(0, np.int64)
-        for text in texts:
-            a, b = (self.first.encode_ordinary(" " + text), self.second.encode(text, num_threads=1)) if text else ([], [])
-            data = (" " + (text or "")).encode("utf-8", "surrogatepass")
-            if not text or b"".join([self.first_bytes[i] for i in a]) != data or b"".join([self.second_bytes[i] for i in b]) != data:
-                yield empty, empty, empty
-                continue
-            a, b = np.array(a), np.array(b)
-            yield a, b, shared_ends(np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b]))
+        self.by_word = not any(re.search("[^▁]▁", n) for n in names)
+        self.blank = self.second.piece_to_id("▁")
+
+    def _encoded(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Under both, the ids of all words and where each word's end; none for a word that either does not give back."""
+        text, data = "".join(words), [w.encode() for w in words]
+        ids = self.first.encode_ordinary(text), self.second.encode(text[1:], num_threads=1) or [self.blank]
+        if all(b"".join([table[i] for i in side]) == b"".join(data) for side, table in zip(ids, (self.first_bytes, self.second_bytes))):
+            ends, ids = np.cumsum([len(d) for d in data]), [np.array(side, np.int32) for side in ids]
+            return [(side, np.searchsorted(np.cumsum(sizes[side]), ends, side="right")) for side, sizes in zip(ids, self.sizes)]
+        if len(words) == 1:
+            return [(np.empty(0, np.int32), np.zeros(1, np.int64))] * 2
+        half = len(words) // 2
+        return [_joined(parts) for parts in zip(self._encoded(words[:half]), self._encoded(words[half:]))]
+
+    def groups(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids under both and the tokens of each side per group: the values of all texts, and where each text begins.
+
+        A text has none if any of its words is not given back byte by byte.
+        """
+        parts, n_words = [], []
+        for at in range(0, len(texts), BATCH_ROWS):
+            cut = [(WORDS.findall(" " + t) if self.by_word else [" " + t]) if t else [] for t in texts[at : at + BATCH_ROWS]]
+            parts.append(pa.array(list(chain.from_iterable(cut)), pa.string()))
+            n_words += map(len, cut)
+            del cut
+        coded = pa.chunked_array(parts, pa.string()).dictionary_encode().combine_chunks()
+        del parts
+        runs: list[list[str]] = [[]]
+        for word in coded.dictionary.to_pylist():
+            runs[-1].append(word)
+            if len(runs[-1]) == RUN or word[-1].isspace():  # white space at the end of a text would run into the next word
+                runs.append([])
+        found = [self._encoded(run) for run in runs if run]
+        sides = [_joined(parts) for parts in zip(*found)] or [(np.empty(0, np.int32), np.empty(0, np.int64))] * 2
+        ends = [np.cumsum(sizes[ids]) for sizes, (ids, _) in zip(self.sizes, sides)]
+        shared = shared_ends(*ends)
+        to = np.searchsorted(shared, np.append(0, ends[0])[sides[0][1]], side="right")
+        sides += [(np.diff(np.searchsorted(e, shared, side="right"), prepend=0).astype(np.int32), to) for e in ends]
+
+        codes, text = coded.indices.to_numpy(), np.repeat(np.arange(len(texts), dtype=np.int32), n_words)
+        lost = np.zeros(len(texts), bool)
+        lost[text[np.diff(sides[0][1], prepend=0)[codes] == 0]] = True
+        codes, text = codes[~lost[text]], text[~lost[text]]
+        out = []
+        for values, to in sides:
+            sizes = np.diff(to, prepend=0)
+            n = sizes[codes]
+            at = np.repeat(((to - sizes)[codes] - np.cumsum(n) + n).astype(np.int32), n)
+            at += np.arange(len(at), dtype=np.int32)
+            out.append((values[at], np.append(0, np.cumsum(np.bincount(text, n, len(texts)))).astype(np.int32)))
+        return out
+
+
+def _joined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Values and ends of several parts as those of one."""
+    values, ends = zip(*parts)
+    before = np.cumsum([0] + [len(v) for v in values])
+    return np.concatenate(values), np.concatenate([e + b for e, b in zip(ends, before)])
 
 
 @lru_cache(maxsize=1)
@@ -94,23 +153,6 @@ def _tokens(byte_level: bytes, pieces: bytes) -> Tokens:
     return Tokens(byte_level, pieces)
 
 
-def _tokenised(byte_level: bytes, pieces: bytes):
-    """Ids of each text and how many tokens of each side every group has."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = _tokens(byte_level, pieces)
-        for rows in batches:
-            for at in range(0, len(rows), 500):
-                part, out = rows.iloc[at : at + 500], []
-                for a, b, ends in tokens.both([t if isinstance(t, str) else None for t in part["text"]]):
-                    sizes = [np.diff(np.searchsorted(np.cumsum(size[ids]), ends, side="right"), prepend=0) for size, ids in zip(tokens.sizes, (a, b))]
-                    out.append([x.astype(np.int32) for x in (a, b, *sizes)])
-                ids = part[["chunk", "doc_id"]].reset_index(drop=True)
-                yield ids.join(pd.DataFrame(out, columns=["a", "b", "size_a", "size_b"]))
-
-    return run
-
-
 def _links(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Linked id pairs as one number each, with how often they occur, at most about ``LINKS`` at once."""
     size_a, size_b = size_a.astype(np.int64), size_b.astype(np.int64)
@@ -132,55 +174,82 @@ def _links(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray)
             yield pairs, np.ones(len(pairs), np.int64)
 
 
-def _columns(rows: pd.DataFrame) -> Iterator[tuple]:
-    return zip(*(rows[c] for c in ("a", "b", "size_a", "size_b")))
+def _per_text(columns: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """The values of each text, given those of all texts and where each begins."""
+    return ([values[starts[i] : starts[i + 1]] for values, starts in columns] for i in range(len(columns[0][1]) - 1))
 
 
-def _paired(rows: pd.DataFrame) -> pd.DataFrame:
-    """Id pairs linked in a chunk, with the number of its documents that link them."""
-    held, waiting, size = [], [], 0
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    codes, pairs = pd.factorize(np.concatenate([p for p, _ in parts]))
+    return pairs, np.bincount(codes, np.concatenate([n for _, n in parts]), len(pairs)).astype(np.int64)
 
-    def counted(parts):
-        merged = pd.concat(parts).groupby("pair", sort=False)["n"].sum() if parts else pd.Series([], dtype="int64")
-        return pd.DataFrame({"pair": merged.index.to_numpy(np.int64), "n": merged.to_numpy(np.int64)})
 
-    for columns in _columns(rows):
-        found = [np.unique(pairs) for pairs, _ in _links(*columns)]
-        pairs = found[0] if len(found) == 1 else np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
-        waiting.append(pairs)
+def _paired(texts: Iterator[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Id pairs linked in the texts, with the number of texts that link them."""
+    held, size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+    for columns in texts:
+        found = [pd.unique(pairs) for pairs, _ in _links(*columns)]
+        pairs = found[0] if len(found) == 1 else pd.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+        held.append((pairs, np.ones(len(pairs), np.int64)))
         size += len(pairs)
         if size > LINKS:
-            held = [counted([*held, pd.DataFrame({"pair": np.concatenate(waiting), "n": 1})])]
-            waiting, size = [], 0
-    if waiting:
-        held = [counted([*held, pd.DataFrame({"pair": np.concatenate(waiting), "n": 1})])]
-    out = held[0]
-    out.insert(0, "chunk", rows["chunk"].iloc[0])
-    return out
+            held, size = [_counted(held)], 0
+    return _counted(held)
 
 
-def groups_text(a, b, size_a, size_b) -> str:
-    """The groups as ids: ``a1,a2|b1;a3|b2,b3``."""
-    a, b, i, j, out = list(map(str, a.tolist())), list(map(str, b.tolist())), 0, 0, []
-    for x, y in zip(size_a.tolist(), size_b.tolist()):
-        out.append(f"{a[i] if x == 1 else ','.join(a[i : i + x])}|{b[j] if y == 1 else ','.join(b[j : j + y])}")
-        i, j = i + x, j + y
-    return ";".join(out)
+def _aligned(byte_level: bytes, pieces: bytes):
+    """A row for each text of a chunk with its tokens, and one more with the id pairs linked in the chunk."""
 
+    def run(rows: pa.Table) -> pa.Table:
+        columns = _tokens(byte_level, pieces).groups(rows["text"].to_pylist())
+        pairs = _paired(_per_text(columns))
+        lists = {c: pa.ListArray.from_arrays(pa.array(starts), pa.array(values)) for c, (values, starts) in zip(COLUMNS, columns)}
+        texts = pa.table({"chunk": rows["chunk"], "doc_id": rows["doc_id"], **lists})
+        linked = pa.table({"chunk": rows["chunk"][:1], **{c: pa.array([x]) for c, x in zip(("pair", "n"), pairs)}})
+        both = pa.concat_tables([texts, linked], promote_options="default").select(["chunk", "doc_id", *COLUMNS, "pair", "n"])
+        return pa.Table.from_batches(both.to_batches(BATCH_ROWS), both.schema)
 
-def _summarised(rows: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-    counts = counts.sort_values("pair")
-    known, n, best = counts["pair"].to_numpy(np.int64), counts["n"].to_numpy(np.int64), counts["best"].to_numpy(bool)
+    return run
+
+
+@lru_cache(maxsize=1)
+def _decimals(digits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Letters of all numbers of up to so many digits, with room for one more, and how many each has."""
+    texts = np.arange(10**digits).astype(f"S{digits + 1}")
+    return texts.view(np.uint8).reshape(-1, digits + 1), np.char.str_len(texts)
+
+
+def groups_text(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> bytes:
+    """The groups as ids: ``a1,a2|b1;a3|b2,b3``."""
+    if not len(a):
+        return b""
+    to_a, to_b = np.cumsum(size_a), np.cumsum(size_b)
+    at_a, at_b = np.arange(len(a)) + np.repeat(to_b - size_b, size_a), np.arange(len(b)) + np.repeat(to_a, size_b)
+    ids, marks = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids[at_a], ids[at_b] = a, b
+    marks[at_a[to_a - 1]], marks[at_b[to_b - 1]] = ord("|"), ord(";")
+    letters, lengths = _decimals(max(5, len(str(ids.max()))))
+    text = letters[ids]
+    text[np.arange(len(ids)), lengths[ids]] = marks
+    return text[text != 0][:-1].tobytes()
+
+
+def _summarised(rows: pa.Table, counts: pa.Table) -> pa.Table:
+    known = pd.Index(counts["pair"].to_numpy())
+    n, best = counts["n"].to_numpy(), counts["best"].to_numpy()
     out = []
-    for doc_id, columns in zip(rows["doc_id"], _columns(rows)):
-        links = top = total = 0
-        for pairs, times in _links(*columns):
-            at = np.searchsorted(known, pairs)
-            links, top, total = links + int(times.sum()), top + int(times[best[at]].sum()), total + int((times * n[at]).sum())
-        a, b, size_a, _ = columns
-        digest = hashlib.sha256(groups_text(*columns).encode()).hexdigest() if len(a) else ""
-        out.append((doc_id, len(a), len(b), len(size_a), links, top, total, digest))
-    return pd.DataFrame(out, columns=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+    for batch in rows.to_batches():
+        lists = [batch.column(c) for c in COLUMNS]
+        for columns in _per_text([(x.values.to_numpy(), x.offsets.to_numpy()) for x in lists]):
+            links = top = total = 0
+            for pairs, times in _links(*columns):
+                at = known.get_indexer(pairs)
+                links, top, total = links + int(times.sum()), top + int(times[best[at]].sum()), total + int((times * n[at]).sum())
+            a, b, size_a, _ = columns
+            out.append((len(a), len(b), len(size_a), links, top, total, hashlib.sha256(groups_text(*columns)).hexdigest() if len(a) else ""))
+    names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    summary = pa.table({c: pa.array([row[i] for row in out], pa.string() if c == "groups_sha256" else pa.int64()) for i, c in enumerate(names)})
+    return summary.add_column(0, "doc_id", rows["doc_id"])
 
 
 def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_column: str = "doc_id", text_column: str = "text", chunk_bytes: int = 4 << 20) -> tuple[DataFrame, DataFrame]:
@@ -199,8 +268,11 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str, id_column: st
             files.append(file.read())
     rows = chunked(docs, id_column, text_column, chunk_bytes)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    tokens = stored(rows.mapInPandas(_tokenised(*files), f"chunk int, doc_id {kind}, a array<int>, b array<int>, size_a array<int>, size_b array<int>"))
-    return tokens, stored(tokens.groupBy("chunk").applyInPandas(_paired, "chunk int, pair long, n long"))
+    lists = ", ".join(f"{c} array<int>" for c in COLUMNS)
+    found = rows.groupBy("chunk").applyInArrow(_aligned(*files), f"chunk int, doc_id {kind}, {lists}, pair array<long>, n array<long>")
+    found = stored_in_buckets(found, "chunk")
+    pairs = found.where("pair is not null").select(F.col("chunk").alias("chunk"), F.explode(F.arrays_zip("pair", "n")).alias("linked")).select("chunk", "linked.*")
+    return found.where("pair is null").select("chunk", "doc_id", *COLUMNS), pairs
 
 
 def link_counts(pairs: DataFrame) -> DataFrame:
@@ -213,5 +285,5 @@ def summarise(tokens: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per document its tokens, groups and links, the links that are best ones, the sum of their counts, and a digest of the groups."""
     asked = pairs.select("chunk", "pair").join(link_counts(pairs), "pair")
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInPandas(
+    return tokens.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
         _summarised, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")

@@ -59,6 +59,22 @@ def test_links_equal_a_plain_walk(spark):
     assert alignment.summarise(*alignment.align(table.limit(0), *PATHS)).count() == 0
 
 
+def test_tokens_of_words_are_those_of_the_whole_text():
+    pick, tokens = random.Random(4), alignment.Tokens(*(open(path, "rb").read() for path in PATHS))
+    texts = ["".join(pick.choice("  \n\t\u3000\xa0ab's1.é漢") for _ in range(pick.randrange(1, 400))) for _ in range(40)] + ["a▁b c", "x ", " "]
+    for text, (a, b, size_a, size_b) in zip(texts, alignment._per_text(tokens.groups(texts))):
+        groups = _plain(tokens, text)
+        assert [a.tolist(), b.tolist()] == [[i for g in groups for i in g[side]] for side in (0, 1)], text
+        assert list(zip(size_a, size_b)) == [(len(x), len(y)) for x, y in groups], text
+
+
+def test_stored_tokens_meet_the_counts_without_a_shuffle(spark, capsys):
+    table = spark.createDataFrame([(i, f"the keeper {i}") for i in range(9)], "doc_id long, text string")
+    tokens, _ = alignment.align(table, *PATHS, chunk_bytes=40)
+    tokens.groupBy("chunk").count().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_large_groups_are_counted_by_distinct_ids(monkeypatch):
     pick = np.random.default_rng(5)
     sizes_a, sizes_b = np.array([1, 9, 2, 30, 1]), np.array([2, 8, 1, 20, 1])
