op7_near_vectors: look for shared leaves among earlier leaves only

Symptom: linking near-duplicate vectors spends most of its Python time not on cosines but on finding out in which leaf a pair of vectors counts.
Evidence: in a profile of one label, 3.5 of 4.5 s went into padding lists of leaves one by one and into comparing every leaf of one vector with every leaf of the other, for each close pair.
Fix: a pair counts in a leaf unless both vectors share an earlier one, so only earlier leaves are compared, and a pair drops out at the first one shared. Each block of vectors is multiplied with the vectors after it only.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 464 -> 304 s, shuffle 0.35 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 72 MB; at 6 GB of input CPU 12999 -> 1400 s, shuffle 9.72 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.73 GB, longest task 389 -> 26 s, peak JVM execution memory of a task 110 -> 136 MB; with hot keys, at 0.6 GB of input CPU 4798 -> 681 s, shuffle 0.68 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 154 -> 8 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -120,6 +120,14 @@ def _leaves(points: DataFrame, trees: int, leaf: int, threshold: float, seed: in
         nodes, trees = reached.select("key", "tree", code("node", "tree", "split"), "above"), 1
 
 
+def _filled(lists: list[np.ndarray]) -> np.ndarray:
+    """The lists as rows of equal length, filled up with numbers that no other row has."""
+    lengths = np.array([len(x) for x in lists])
+    rows = np.repeat(-1 - np.arange(len(lists))[:, None], lengths.max(), axis=1)
+    rows[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(lists)
+    return rows
+
+
 def _linked(threshold: float):
     """Links of the vectors of one part of a leaf: their number, and one to the first vector of each group."""
 
@@ -127,23 +135,21 @@ def _linked(threshold: float):
         rows = rows.drop_duplicates(["key", "half"]).sort_values("key", ignore_index=True)
         ids, copies, here = rows["key"].to_numpy(), rows["copies"].to_numpy(), rows["node"].iloc[0]
         units, half = _units(rows["embedding"]), rows["half"].to_numpy()
-        width = max(map(len, rows["leaves"]))
-        leaves = np.stack([np.pad(np.asarray(x, dtype=np.int64), (0, width - len(x)), constant_values=-1 - i) for i, x in enumerate(rows["leaves"])])
+        earlier = _filled([x[x < here] for x in rows["leaves"]])
         two = half.max() > half.min()
         counts, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
         pairs = []
         for start in range(0, len(ids), 500):
-            close = units[start : start + 500] @ units.T >= threshold
-            a, b = np.nonzero(close)
-            a += start
-            keep = (a < b) & ((half[a] != half[b]) if two else True)
-            a, b = a[keep], b[keep]
+            a, b = np.nonzero(units[start : start + 500] @ units[start:].T >= threshold)
+            keep = (a < b) & ((half[start + a] != half[start + b]) if two else True)
+            a, b = start + a[keep], start + b[keep]
             for cut in range(0, len(a), 50_000):
                 i, j = a[cut : cut + 50_000], b[cut : cut + 50_000]
-                both = (leaves[i][:, :, None] == leaves[j][:, None, :]).any(axis=2)
-                first = np.where(both, leaves[i], np.iinfo(np.int64).max).min(axis=1) == here
-                np.add.at(counts, i[first], copies[j[first]])
-                np.add.at(counts, j[first], copies[i[first]])
+                for leaf in earlier.T:  # most pairs that share an earlier leaf drop out at once
+                    apart = (leaf[i][:, None] != earlier[j]).all(axis=1)
+                    i, j = i[apart], j[apart]
+                np.add.at(counts, i, copies[j])
+                np.add.at(counts, j, copies[i])
             pairs.append((a, b))
         a, b = (np.concatenate(x) for x in zip(*pairs))
         while len(a):  # the least vector of each group spreads along its links

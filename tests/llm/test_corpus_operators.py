@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +175,18 @@ def test_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(201, 206))
 
 
+def test_a_pair_of_vectors_counts_in_the_first_leaf_it_shares():
+    leaves = {1: [3, 5, 9], 2: [5, 9], 3: [9], 4: [3, 9]}
+    links = Counter()
+    for node in (3, 5, 9):
+        own = [key for key in leaves if node in leaves[key]]
+        rows = pd.DataFrame({"key": own, "node": node, "half": 0, "copies": 1, "embedding": [[1.0, 2.0]] * len(own), "leaves": [np.array(leaves[k]) for k in own]})
+        found = vectors._linked(0.98)(rows)
+        assert set(found["least"]) == {1}
+        links.update(dict(zip(found["key"], found["links"].tolist())))
+    assert links == {key: 3 for key in leaves}
+
+
 def test_vectors_with_repeated_ids(spark):
     v, w = [1.0, 0.0], [0.0, 1.0]
     rows = [(1, v, 0), (1, v, 0), (2, v, 0), (3, w, 0), (3, v, 0), (4, w, 1), (None, v, 0)]
