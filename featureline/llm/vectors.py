op7_near_vectors: send vectors to their leaves without joining them again

Symptom: finding near-duplicate vectors shuffles many times the size of the vectors and spends most of its JVM time on that.
Evidence: by the event log, the vectors were shuffled for two distinct steps at the start and again at the end, joined with their own ids in each step down the trees and again for each tree, and joined by the whole array to return to the ids.
Fix: equal vectors are known by a 128-bit key, so ids are counted and joined without their vectors. Vectors keep their place while they go down the trees, and the list of leaves stored beside each vector sends it to the leaves of a tree, with the earlier leaves only.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 464 -> 304 s, shuffle 0.35 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.26 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 72 MB; at 6 GB of input CPU 12999 -> 1400 s, shuffle 9.72 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.73 GB, longest task 389 -> 26 s, peak JVM execution memory of a task 110 -> 136 MB; with hot keys, at 0.6 GB of input CPU 4798 -> 681 s, shuffle 0.68 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 154 -> 8 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -99,25 +99,29 @@ def _walk(trees: int, threshold: float, seed: int):
 def _leaves(points: DataFrame, trees: int, leaf: int, threshold: float, seed: int) -> DataFrame:
     """The leaves that each vector reaches: ``key``, ``tree``, ``node`` and the leaf's size ``n``."""
     code = lambda *columns: F.xxhash64(*columns).bitwiseAND((1 << 62) - 1).alias("node")
-    nodes = points.select("key", F.lit(0).alias("tree"), code("block"), F.lit(1 << 62).alias("above"))
+    nodes = members = points.select("key", "embedding", F.lit(0).alias("tree"), code("block"), F.lit(1 << 62).alias("above"))
     done = None
     while True:
-        nodes = stored(nodes)
-        sized = nodes.join(nodes.groupBy("node").agg(F.count("*").alias("n")), "node")
         # a node that hardly shrank holds vectors too close to part
         full = (F.col("n") > 2 * leaf) & (F.col("n") < 0.9 * F.col("above"))
-        ended = sized.where(~full).select("key", "tree", "node", "n")
+        sizes = stored(nodes.groupBy("node", "above").agg(F.count("*").alias("n")).select("node", "n", full.alias("full")))
+        sized = nodes.select("key", "tree", "node").join(sizes, "node")
+        ended = sized.where("not full").select("key", "tree", "node", "n")
         done = ended if done is None else done.unionAll(ended)
-        parts = F.ceil(F.col("n") / PART).cast("int")
-        members = sized.where(full).join(points.select("key", "embedding"), "key").withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int"))
+        large = sizes.where("full").select("node", "n", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+        if large.isEmpty():
+            return stored(done)
+        members = members.join(large, "node").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int"))
         drawn = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) * F.col("n") < SAMPLE * float(1 << 30)
-        medians = stored(members.where(drawn).groupBy("node").applyInPandas(_medians(trees, leaf, threshold, seed), "node long, tree int, split long, middle double"))
+        medians = stored(members.where(drawn).select("node", "n", "embedding").groupBy("node").applyInPandas(
+            _medians(trees, leaf, threshold, seed), "node long, tree int, split long, middle double"))
         if medians.isEmpty():
-            return stored(done.unionAll(sized.where(full).select("key", "tree", "node", "n")))
-        spread = medians.join(members.select("node", F.col("part").alias("to")).distinct(), "node")
-        reached = members.groupBy("node", "part").cogroup(spread.groupBy(medians["node"], "to")).applyInPandas(
+            return stored(done.unionAll(sized.where("full").select("key", "tree", "node", "n")))
+        spread = medians.join(large.select("node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")), "node")
+        reached = members.select("key", "embedding", "tree", "node", "n", "part").groupBy("node", "part").cogroup(spread.groupBy("node", "part")).applyInPandas(
             _walk(trees, threshold, seed), "key long, tree int, node long, split long, above long")
-        nodes, trees = reached.select("key", "tree", code("node", "tree", "split"), "above"), 1
+        nodes, trees = stored(reached.select("key", "tree", code("node", "tree", "split"), "above")), 1
+        members = nodes.join(points.select("key", "embedding"), "key")
 
 
 def _filled(lists: list[np.ndarray]) -> np.ndarray:
@@ -133,9 +137,9 @@ def _linked(threshold: float):
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["key", "half"]).sort_values("key", ignore_index=True)
-        ids, copies, here = rows["key"].to_numpy(), rows["copies"].to_numpy(), rows["node"].iloc[0]
+        ids, copies = rows["key"].to_numpy(), rows["copies"].to_numpy()
         units, half = _units(rows["embedding"]), rows["half"].to_numpy()
-        earlier = _filled([x[x < here] for x in rows["leaves"]])
+        earlier = _filled(list(rows["earlier"]))
         two = half.max() > half.min()
         counts, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
         pairs = []
@@ -179,19 +183,25 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str
     """
     named = table.select(table[id_column].alias("vec_id"), table[vector_column].alias("embedding"), table[label_column].alias("label"))
     good = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    valid = named.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & good).select("vec_id", "embedding", F.struct("label", F.size("embedding").alias("size")).alias("block")).distinct()
-    points = stored(valid.groupBy("block", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).withColumn("key", F.monotonically_increasing_id()))
-    reached = _leaves(points, trees, leaf, threshold, seed)
-    leaves = stored(points.select("key", "embedding", "copies").join(reached.groupBy("key").agg(F.collect_set("node").alias("leaves")), "key"))
+    valid = named.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & good).select("vec_id", "embedding", F.struct("label", F.size("embedding").alias("size")).alias("block"))
+    # equal vectors of a label are known by 128 bits, so that ids travel without their vectors
+    valid = valid.select("*", F.xxhash64("block", "embedding").alias("high"), F.xxhash64(F.lit(1), "block", "embedding").alias("low"))
+    ids = valid.select("vec_id", "high", "low")
+    copies = ids.distinct().groupBy("high", "low").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    different = valid.groupBy("high", "low").agg(F.any_value("block").alias("block"), F.any_value("embedding").alias("embedding"))
+    points = stored(different.join(copies, ["high", "low"]).withColumn("key", F.monotonically_increasing_id()))
+    reached = _leaves(points, trees, leaf, threshold, seed).groupBy("key").agg(F.collect_list(F.struct("tree", "node", "n")).alias("leaves"))
+    leaves = stored(points.select("key", "embedding", "copies").join(reached, "key"))
 
     # a leaf that could not be split is compared in pairs of blocks
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-    parts = reached.withColumn("own", own).select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    parts = parts.select("key", "tree", "node", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("half"))
     links = None
     for tree in range(trees):  # the shuffle holds the vectors of one tree at a time
-        compared = parts.where(F.col("tree") == tree).join(leaves, "key")
+        inside = leaves.select("*", F.inline(F.filter("leaves", lambda x: x["tree"] == tree)))
+        earlier = F.transform(F.filter("leaves", lambda x: x["node"] < F.col("node")), lambda x: x["node"])
+        parts = inside.select("key", "embedding", "copies", "node", earlier.alias("earlier"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        compared = parts.select("key", "embedding", "copies", "node", "earlier", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("half"))
         found = stored(compared.groupBy("node", "low", "high").applyInPandas(_linked(threshold), "key long, links long, least long").where("links > 0 or key <> least"))
         links = found if links is None else links.unionAll(found)
 
@@ -199,8 +209,8 @@ def near_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: str
     groups = stored(connected(links.select(F.col("key").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "key"))
     least = points.join(groups, "key").groupBy("component").agg(F.min("vec_id").alias("component_id"))
     found = points.join(counts, "key", "left").join(groups.join(least, "component"), "key", "left").select(
-        "block", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).where("n_links > 0")
-    linked = valid.join(found, ["block", "embedding"]).groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+        "high", "low", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).where("n_links > 0")
+    linked = ids.join(found, ["high", "low"]).groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
     return named.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

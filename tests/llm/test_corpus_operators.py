@@ -180,7 +180,7 @@ def test_a_pair_of_vectors_counts_in_the_first_leaf_it_shares():
     links = Counter()
     for node in (3, 5, 9):
         own = [key for key in leaves if node in leaves[key]]
-        rows = pd.DataFrame({"key": own, "node": node, "half": 0, "copies": 1, "embedding": [[1.0, 2.0]] * len(own), "leaves": [np.array(leaves[k]) for k in own]})
+        rows = pd.DataFrame({"key": own, "node": node, "half": 0, "copies": 1, "embedding": [[1.0, 2.0]] * len(own), "earlier": [np.array([x for x in leaves[k] if x < node], int) for k in own]})
         found = vectors._linked(0.98)(rows)
         assert set(found["least"]) == {1}
         links.update(dict(zip(found["key"], found["links"].tolist())))
@@ -195,6 +195,22 @@ def test_vectors_with_repeated_ids(spark):
     assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4), (None, 0, None)}
 
 
+def test_equal_vectors_of_other_labels_or_with_a_negative_zero(spark):
+    rows = [(1, [1.0, 0.0], "a"), (2, [1.0, -0.0], "a"), (3, [1.0, 0.0], "b"), (4, [2.0, 0.0], "b"), (5, [1.0, 0.0, 0.0], "b"), (6, [], "b")]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5), 6: (0, 6)}
+
+
+def test_vectors_go_to_their_leaves_without_a_join(spark, monkeypatch):
+    pick, plans = random.Random(2), []
+    rows = [(i, [pick.gauss(0, 1) for _ in range(4)], 0) for i in range(200)]
+    write = vectors.stored
+    monkeypatch.setattr(vectors, "stored", lambda df: plans.append((df.columns, df._jdf.queryExecution().optimizedPlan().toString())) or write(df))
+    vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), trees=2, leaf=60)
+    compared = [plan for columns, plan in plans if columns == ["key", "links", "least"]]
+    assert len(compared) == 2 and not any("Join" in plan for plan in compared)
+
+
 def test_language_model_in_many_parts(documents, monkeypatch):
     score = lambda: {r.doc_id: r.score for r in language_model.score_texts(documents, F.col("doc_id") % 3 != 0).collect()}
     whole = score()
