@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureline.llm.corpus import chunked, stored
+from featureline.llm.corpus import chunked, stored, stored_in_buckets
 from featureline.llm.words import Words, blocks, encoded, signed
 
 END = b"\n"  # never part of a word
@@ -194,8 +194,9 @@ def score_texts(docs: DataFrame, train, id_column: str = "doc_id", text_column:
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     rows = chunked(docs, id_column, text_column, chunk_bytes).withColumn("train", F.coalesce(train, F.lit(False)))
+    rows = stored_in_buckets(rows.repartition("chunk"), "chunk")  # read three times, chunk by chunk
     asked = "chunk int, key long, n long"
-    grams = stored(rows.groupBy("chunk").applyInPandas(_asked(order, words=False), asked))
+    grams = stored_in_buckets(rows.groupBy("chunk").applyInPandas(_asked(order, words=False), asked).repartition("key"), "key")
     totals = stored(grams.groupBy("key").agg(F.sum("n").alias("n")))
     gram_answers = grams.join(stored(_probabilities(totals, order)), "key").select("chunk", "key", "value", F.lit(False).alias("word"))
 

@@ -160,6 +160,12 @@ def test_language_model(documents, order, options):
         assert r.score == pytest.approx(_log_chance(b" ".join(tokens[r.doc_id]) + b"\n", counts, order))
 
 
+def test_language_model_shuffles_only_the_answers_to_the_texts(documents):
+    scored = language_model.score_texts(documents, F.col("doc_id") % 3 != 0, chunk_bytes=4000)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(chunk") == 1
+
+
 def test_vectors(spark):
     pick = random.Random(4)
     rows = [(i, [pick.gauss(0, 1) for _ in range(6)], i % 2) for i in range(80)]
