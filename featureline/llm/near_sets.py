@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureline.llm.components import connected
-from featureline.llm.corpus import chunked, stored
+from featureline.llm.corpus import chunked, stored, stored_in_buckets
 from featureline.llm.words import U, Words, blocks, encoded, mixed, signed, windows
 
 RANKED_SHARE = 0.3  # share of the shingles whose frequency is counted
@@ -107,6 +107,11 @@ def _prefixes(length: int, percent: int):
     return index
 
 
+def _chosen(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """The texts of the chunk's documents that are in the index."""
+    return rows.loc[rows["doc_id"].isin(members["doc_id"]), ["doc_id", "text"]].drop_duplicates("doc_id")
+
+
 def _compared(length: int):
     """Shared and joint shingles of each pair of texts."""
 
@@ -184,7 +189,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     shingles and no links.  Rows that share an id are one document with the sets
     of all its rows linked.
     """
-    rows = chunked(docs, id_column, text_column, chunk_bytes)
+    rows = stored_in_buckets(chunked(docs, id_column, text_column, chunk_bytes).repartition("chunk"), "chunk")  # read chunk by chunk three times
     signed_sets = rows.mapInPandas(_signatures(length), "chunk int, doc_id long, size int, high long, low long")
     same = Window.partitionBy("size", "high", "low")
     sets = stored(signed_sets.withColumn("first", F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.min("doc_id").over(same))))
@@ -201,7 +206,8 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     entries = stored(entries.join(entries.groupBy("token").count().where("count > 1").select("token"), "token"))
     members = entries.groupBy("doc_id", "size").agg((F.count("*") / F.col("size")).alias("common"))
     entries = stored(entries.join(members.select("doc_id", "common"), "doc_id"))
-    texts = stored(rows.join(members, "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]))
+    indexed = distinct.join(members, "doc_id", "left_semi")
+    texts = stored(by_chunk.cogroup(indexed.groupBy("chunk")).applyInPandas(_chosen, "doc_id long, text string"))
     tested, groups = None, None
     for turn in range(STAR_ROUNDS + 1):
         grouped = entries.withColumn("grp", F.col("doc_id")) if groups is None else entries.join(

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -64,6 +65,15 @@ def test_near_groups(documents):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_groups_shuffle_no_texts_but_those_they_compare(documents, monkeypatch):
+    plans, write = [], near_sets.stored
+    monkeypatch.setattr(near_sets, "stored", lambda df: plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())) or write(df))
+    near_sets.near_groups(documents, length=3, percent=70, chunk_bytes=4000)
+    chosen = [plan for columns, plan in plans if columns == ["doc_id", "text"]]
+    assert len(chosen) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(chunk#\d+, \d+\)", chosen[0])) == 1  # the ids asked for, not the texts
+
+
 @pytest.mark.parametrize("least, options", [(1, {}), (3, {"min_words": 3})])
 def test_repeated_lines(documents, least, options):
     found = {r.doc_id: r for r in lines.dedup_lines(documents, **options).collect()}
